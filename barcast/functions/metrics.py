@@ -36,9 +36,13 @@ def r2(label: str, prediction: str) -> Column:
 
 
 def pearson(x: str | Column, y: str | Column) -> Column:
-    """Pearson correlation; NULL when either side has zero variance or no rows."""
+    """Pearson correlation over rows where both sides are present.
+
+    NULL when either side has zero variance or there are no such rows.
+    """
     x = F.col(x) if isinstance(x, str) else x
     y = F.col(y) if isinstance(y, str) else y
+    x, y = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
     denom = F.stddev_pop(x) * F.stddev_pop(y)
     return F.when(denom > 0, F.try_divide(F.covar_pop(x, y), denom))
 

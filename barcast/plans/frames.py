@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.functions.columns import (
+    FEATURE_SOURCES,
     INDICATORS,
     KEEP_LIST,
     LAG_FEATURES,
@@ -26,15 +27,23 @@ from barcast.sources.tables import latest_bars, read_table
 LAGGED_COLUMNS = PRICES + ("volume",) + INDICATORS
 
 
-def bars(spark: SparkSession, root: str) -> DataFrame:
-    """Current bars, clustered by instrument for the per-series windows that follow."""
-    feed = read_table(spark, root, "bar_feed").repartition("instrument_id")
-    return latest_bars(feed)
+def bars(spark: SparkSession, root: str, columns=None) -> DataFrame:
+    """Current bars, clustered by instrument for the per-series windows that follow.
+
+    ``columns`` prunes the scan before the latest-delivery reduction, which
+    packs the remaining columns into one value and so would otherwise keep
+    every column alive.
+    """
+    feed = read_table(spark, root, "bar_feed")
+    if columns is not None:
+        keep = ["instrument_id", "date", "loaded_at"]
+        feed = feed.select(*keep, *[c for c in columns if c not in keep])
+    return latest_bars(feed.repartition("instrument_id"))
 
 
 def frame(spark: SparkSession, root: str) -> DataFrame:
     """The time-ordered supervised frame: close and 23 lags, complete rows."""
-    return fr.supervised_frame(bars(spark, root))
+    return fr.supervised_frame(bars(spark, root, FEATURE_SOURCES))
 
 
 def lags_in_time_order(spark: SparkSession, root: str) -> DataFrame:
