@@ -30,9 +30,14 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
+def _read(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read a sink table or staging folder with a known schema, so an empty one reads as empty."""
+    return spark.read.schema(schema).parquet(path)
+
+
 def _rewrite(spark: SparkSession, merged: DataFrame, table: str, staging: str) -> None:
     merged.write.mode("overwrite").parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (_read(spark, staging, merged.schema).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(PART).parquet(table))
 
 
@@ -50,7 +55,7 @@ def upsert_latest(
     if not days:
         return
     if table_exists(spark, table):
-        existing = spark.read.parquet(table).where(F.col(PART).isin(days))
+        existing = _read(spark, table, updates.schema).where(F.col(PART).isin(days))
         updates = existing.unionByName(updates)
     _rewrite(spark, latest_rows(updates, list(keys), order), table, staging)
 
@@ -67,7 +72,7 @@ def replace_ranges(
     rows = rows.withColumn(PART, F.to_date(F.col(time)))
     ranges = ranges.select(F.col(key).alias("_range_key"), F.col("from_time").alias("_range_from"))
     if table_exists(spark, table):
-        stored = spark.read.parquet(table)
+        stored = _read(spark, table, rows.schema)
         cond = (stored[key] == ranges["_range_key"]) & (stored[time] >= ranges["_range_from"])
         stale = stored.join(ranges, cond, "left_semi")
         days = sorted(set(_touched_days(rows)) | set(_touched_days(stale)))
@@ -80,6 +85,14 @@ def replace_ranges(
     _rewrite(spark, merged, table, staging)
 
 
-def read_table(spark: SparkSession, table: str) -> DataFrame:
-    """A merged table without its partition column."""
-    return spark.read.parquet(table).drop(PART)
+def read_table(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
+    """A merged table without its partition column.
+
+    A table no batch has written yet reads as empty with ``schema``.
+    """
+    if schema is None:
+        return spark.read.parquet(table).drop(PART)
+    empty = spark.createDataFrame([], schema)
+    if not table_exists(spark, table):
+        return empty
+    return _read(spark, table, empty.withColumn(PART, F.lit(None).cast("date")).schema).drop(PART)

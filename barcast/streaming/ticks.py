@@ -56,35 +56,40 @@ def start_dedup(
 
 
 def _bucket_bars(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep each trade's latest counted message for one (instrument, bucket); emit its bar."""
+    """Keep each trade's latest counted message for one (instrument, bucket); emit its bar.
+
+    A bucket holds few trades, so the state is merged with plain dicts
+    rather than DataFrame operations, which cost more per call than the
+    work itself.
+    """
     instrument_id, bucket = key
     if state.hasTimedOut:
         state.remove()
         return
-    parts, deadline = [], None
+    latest: dict[int, tuple] = {}
+    deadline = None
     if state.exists:
         ids, seqs, ts_us, prices, sizes, deadline = state.get
-        parts.append(pd.DataFrame({"trade_id": list(ids), "msg_seq": list(seqs), "ts_us": list(ts_us),
-                                   "price": list(prices), "size": list(sizes)}))
+        latest = {t: (q, u, p, z) for t, q, u, p, z in zip(ids, seqs, ts_us, prices, sizes)}
     for f in frames:
-        if len(f):
-            parts.append(f[TRADE_COLUMNS])
-            deadline = int(f["deadline_ms"].iloc[0])
-    rows = pd.concat(parts, ignore_index=True)
-    latest = rows.sort_values("msg_seq", kind="mergesort").groupby("trade_id", as_index=False).tail(1)
-    state.update((
-        latest["trade_id"].astype("int64").tolist(), latest["msg_seq"].astype("int64").tolist(),
-        latest["ts_us"].astype("int64").tolist(), [None if pd.isna(p) else float(p) for p in latest["price"]],
-        latest["size"].astype("int64").tolist(), deadline,
-    ))
+        if not len(f):
+            continue
+        deadline = int(f["deadline_ms"].iat[0])
+        cols = [f[c].tolist() for c in TRADE_COLUMNS]
+        for t, q, u, p, z in zip(*cols):
+            if t not in latest or q > latest[t][0]:
+                latest[t] = (q, u, None if p != p else p, z)
+    ids = list(latest)
+    state.update((ids, [latest[t][0] for t in ids], [latest[t][1] for t in ids], [latest[t][2] for t in ids],
+                  [latest[t][3] for t in ids], deadline))
     state.setTimeoutTimestamp(deadline + 1)
-    live = latest[latest["price"].notna()].sort_values(["ts_us", "trade_id"], kind="mergesort")
+    live = sorted((u, t, p, z) for t, (q, u, p, z) in latest.items() if p is not None)
     bar = {"instrument_id": [instrument_id], "bucket_start": [bucket], "open": [None], "high": [None],
            "low": [None], "close": [None], "volume": [None], "trades": [len(live)]}
-    if len(live):
-        price = live["price"].astype("float64")
-        bar.update(open=[float(price.iloc[0])], high=[float(price.max())], low=[float(price.min())],
-                   close=[float(price.iloc[-1])], volume=[int(live["size"].sum())])
+    if live:
+        prices = [p for _, _, p, _ in live]
+        bar.update(open=[prices[0]], high=[max(prices)], low=[min(prices)], close=[prices[-1]],
+                   volume=[sum(z for *_, z in live)])
     yield pd.DataFrame(bar)
 
 
