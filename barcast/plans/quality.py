@@ -111,3 +111,66 @@ SELECT instrument_id, date + INTERVAL 5 MINUTE AS gap_start, next AS gap_end,
        (floor(epoch(next - date) / 300) - 1)::BIGINT AS missing
 FROM n WHERE next IS NOT NULL AND epoch(next - date) > 300
 """
+
+
+def ingested_vendor_files(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Parse raw vendor CSV lines into a typed bars table; quarantine bad lines.
+
+    Both tables are written under ``out_dir`` with overwrite, so re-running
+    on the same files leaves them unchanged. Returns the bars table.
+    """
+    from barcast.sources import vendor_csv as vc
+
+    lines = vc.clean_lines(read_table(spark, root, "bar_files"))
+    parsed = vc.parse_lines(lines, read_table(spark, root, "instruments")).persist()
+    out = out_dir or run_dir(spark, "vendor_csv")
+    try:
+        vc.good_bars(parsed).write.mode("overwrite").parquet(f"{out}/bars")
+        vc.bad_lines(parsed).write.mode("overwrite").parquet(f"{out}/quarantine")
+    finally:
+        parsed.unpersist()
+    return spark.read.parquet(f"{out}/bars").select(*vc.OUTPUT_COLUMNS)
+
+
+def _ingest_sql() -> str:
+    from barcast.sources.vendor_csv import NUMBER_COLUMNS
+
+    def field(c):
+        return f"CASE WHEN len(f) = len(names) THEN trim(f[list_position(names, '{c}')]) END"
+
+    texts = ",\n    ".join(f"{field(c)} AS \"t_{c}\"" for c in ("date", *NUMBER_COLUMNS))
+    values = []
+    fails = []
+    for c in NUMBER_COLUMNS:
+        kind = "BIGINT" if c == "volume" else "DOUBLE"
+        present = f"(\"t_{c}\" IS NOT NULL AND \"t_{c}\" NOT IN ('', 'nan', 'NaN'))"
+        values.append(f"CASE WHEN {present} THEN TRY_CAST(\"t_{c}\" AS {kind}) END AS \"{c}\"")
+        fails.append(f"({present} AND TRY_CAST(\"t_{c}\" AS {kind}) IS NULL)")
+    dt = "regexp_replace(t_date, '\\+05:30$', '')"
+    values.insert(0, f"CASE WHEN t_date IS NOT NULL AND {dt} <> '' THEN TRY_CAST({dt} AS TIMESTAMP) END AS date")
+    fails.append(f"(t_date IS NOT NULL AND {dt} <> '' AND TRY_CAST({dt} AS TIMESTAMP) IS NULL)")
+    return f"""
+WITH l AS (
+  SELECT file_name, line_no, regexp_replace(line, chr(13) || '$', '') AS line FROM bar_files
+),
+l2 AS (SELECT * FROM l WHERE line <> ''),
+prints AS (SELECT file_name, bit_xor(hash(line_no, line)) AS p, count(*) AS n FROM l2 GROUP BY file_name),
+keep AS (SELECT file_name FROM prints QUALIFY row_number() OVER (PARTITION BY p, n ORDER BY file_name) = 1),
+hdr AS (SELECT file_name, list_transform(string_split(line, ','), lambda x: trim(x)) AS names FROM l2 WHERE line_no = 1),
+d AS (
+  SELECT l2.file_name, l2.line_no, h.names, string_split(l2.line, ',') AS f
+  FROM l2 JOIN keep USING (file_name) JOIN hdr h USING (file_name) WHERE l2.line_no > 1
+),
+t AS (SELECT file_name, line_no, len(f) = len(names) AS width_ok,
+    {texts}
+  FROM d),
+v AS (SELECT file_name, regexp_extract(file_name, '^vendor/([^/]+)/', 1) AS symbol,
+    NOT width_ok OR {" OR ".join(fails)} AS bad,
+    {", ".join(values)}
+  FROM t)
+SELECT i.instrument_id, v.date, {", ".join(f'v."{c}"' for c in NUMBER_COLUMNS)}, v.file_name
+FROM v LEFT JOIN instruments i USING (symbol) WHERE NOT v.bad
+"""
+
+
+INGESTED_VENDOR_FILES_SQL = _ingest_sql()
