@@ -48,8 +48,68 @@ def add_lags(
     return df.withColumns({lag_name(c, prefix): F.lag(F.col(c), offset).over(w) for c in cols})
 
 
-def lag_by_time(bars: DataFrame, cols: Sequence[str], keys=("instrument_id",), time="date") -> DataFrame:
-    """Lags in time order: each bar receives the previous bar's values."""
+def add_lags_chunked(
+    df: DataFrame, cols: Sequence[str], time: str, keys: Sequence[str] = (), chunk: Column | None = None,
+    prefix: str = LAG_PREFIX,
+) -> DataFrame:
+    """One-row lags of a long series, computed in chunks of its time column.
+
+    A single window over a whole series puts the series in one task. Here
+    the window runs per (series, chunk) -- by default per day -- and the
+    first row of each chunk takes its values from the last row of the
+    previous non-empty chunk, found in a small per-chunk table. The result
+    equals ``add_lags(df, cols, [time], keys)``; a series of any length is
+    spread over as many tasks as it has chunks.
+    """
+    chunk = F.to_date(F.col(time)) if chunk is None else chunk
+    d = df.withColumn("_chunk", chunk)
+    ck = [*keys, "_chunk"]
+    w = Window.partitionBy(*ck).orderBy(time)
+    d = d.withColumns({lag_name(c, prefix): F.lag(F.col(c)).over(w) for c in cols}).withColumn(
+        "_first", F.row_number().over(w) == 1)
+    last = d.groupBy(*ck).agg(F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(time)).alias("_last"))
+    prev = last.withColumn("_prev", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_chunk"))).drop("_last")
+    out = d.join(prev, ck, "left")
+    out = out.withColumns({
+        lag_name(c, prefix): F.when(F.col("_first"), F.col("_prev")[c]).otherwise(F.col(lag_name(c, prefix)))
+        for c in cols
+    })
+    return out.drop("_chunk", "_first", "_prev")
+
+
+def positions_chunked(
+    df: DataFrame, time: str, keys: Sequence[str] = (), chunk: Column | None = None
+) -> DataFrame:
+    """Add ``_pos`` (1-based position in the series by time) and ``_n`` (series length), in chunks.
+
+    The position is the row number within the chunk plus the number of rows
+    of all earlier chunks, from a small per-chunk count table.
+    """
+    chunk = F.to_date(F.col(time)) if chunk is None else chunk
+    d = df.withColumn("_chunk", chunk)
+    ck = [*keys, "_chunk"]
+    d = d.withColumn("_rn", F.row_number().over(Window.partitionBy(*ck).orderBy(time)))
+    sizes = d.groupBy(*ck).agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sizes.select(
+        *ck,
+        F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_before"),
+        F.sum("_size").over(Window.partitionBy(*keys)).alias("_n"),
+    )
+    out = d.join(sizes, ck, "left").withColumn("_pos", (F.col("_rn") + F.col("_before")).cast("long"))
+    return out.drop("_chunk", "_rn", "_before")
+
+
+def lag_by_time(
+    bars: DataFrame, cols: Sequence[str], keys=("instrument_id",), time="date", chunked: bool = False
+) -> DataFrame:
+    """Lags in time order: each bar receives the previous bar's values.
+
+    ``chunked`` computes them per day with a boundary carry, for series too
+    long for one task.
+    """
+    if chunked:
+        return add_lags_chunked(bars, cols, time, keys)
     return add_lags(bars, cols, [time], keys)
 
 
@@ -88,14 +148,18 @@ def supervised_frame(
     keys: Sequence[str] = ("instrument_id",),
     time: str = "date",
     by_value: bool = False,
+    chunked: bool = False,
 ) -> DataFrame:
     """Current target plus the previous bar's ``sources``, complete rows only.
 
     Lagging happens before the filter: dropping rows first would change
     which bar is "previous". The filter stays above the window in the plan.
+    ``chunked`` lags long series per day (see ``add_lags_chunked``).
     """
     lagged = (
-        lag_by_value(bars, sources, keys, target, time) if by_value else lag_by_time(bars, sources, keys, time)
+        lag_by_value(bars, sources, keys, target, time)
+        if by_value
+        else lag_by_time(bars, sources, keys, time, chunked)
     )
     lags = [lag_name(c) for c in sources]
     framed = lagged.select(*keys, time, target, *lags)

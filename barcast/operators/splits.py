@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barcast.operators.frame import series_window
+from barcast.operators.frame import positions_chunked, series_window
 
 
 def _floor_frac(n: Column, tenths: int) -> Column:
@@ -33,26 +33,37 @@ def _label(position: Column, cuts: Sequence[tuple[Column, str]], last: str) -> C
     return out.otherwise(F.lit(last))
 
 
-def _position_and_count(df: DataFrame, order_by, keys):
+def _position_and_count(df: DataFrame, order_by, keys, chunked: bool = False):
+    if chunked:
+        (time,) = order_by
+        return positions_chunked(df, time, keys)
     pos = F.row_number().over(series_window(keys, order_by)).cast("long")
     n = F.count(F.lit(1)).over(Window.partitionBy(*keys))
     return df.withColumn("_pos", pos).withColumn("_n", n)
 
 
-def split_ordered(df: DataFrame, order_by=("date",), keys=("instrument_id",), train_tenths: int = 8) -> DataFrame:
-    """First floor(0.8 n) rows of each series are 'train', the rest 'test'."""
-    d = _position_and_count(df, order_by, keys)
+def split_ordered(
+    df: DataFrame, order_by=("date",), keys=("instrument_id",), train_tenths: int = 8, chunked: bool = False
+) -> DataFrame:
+    """First floor(0.8 n) rows of each series are 'train', the rest 'test'.
+
+    ``chunked`` numbers rows per day plus earlier days' counts, for series
+    too long for one task.
+    """
+    d = _position_and_count(df, order_by, keys, chunked)
     t = _floor_frac(F.col("_n"), train_tenths)
     return d.withColumn("split", _label(F.col("_pos"), [(t, "train")], "test")).drop("_pos", "_n")
 
 
-def split_ordered_three(df: DataFrame, order_by=("date",), keys=("instrument_id",), train_tenths: int = 6) -> DataFrame:
+def split_ordered_three(
+    df: DataFrame, order_by=("date",), keys=("instrument_id",), train_tenths: int = 6, chunked: bool = False
+) -> DataFrame:
     """First t = floor(0.6 n) rows 'train', next floor((n - t) / 2) 'val', rest 'test'.
 
     An odd remainder's extra row goes to test, so the splits always cover
     the series.
     """
-    d = _position_and_count(df, order_by, keys)
+    d = _position_and_count(df, order_by, keys, chunked)
     n = F.col("_n")
     t = _floor_frac(n, train_tenths)
     v = F.floor((n - t) / 2).cast("long")
