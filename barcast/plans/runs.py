@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from barcast.operators.profiling import exact_quantiles
 from barcast.sources.tables import latest_rows, read_table
 
 HISTORY_COLUMNS = ("run_id", "epoch", "attempt", "loss", "rmse", "mae", "val_loss", "val_rmse", "val_mae", "logged_at")
@@ -94,12 +95,14 @@ def config_comparison(spark: SparkSession, root: str) -> DataFrame:
     )
     runs = read_table(spark, root, "train_runs").select("run_id", "hidden", "lag_order", "split_kind")
     joined = runs.join(per_run, "run_id", "left")
-    return joined.groupBy("hidden", "lag_order", "split_kind").agg(
+    config = ["hidden", "lag_order", "split_kind"]
+    counts = joined.groupBy(*config).agg(
         F.count(F.lit(1)).alias("runs"),
         F.count("diverged").alias("with_history"),
         F.count_if(F.col("diverged") == 1).alias("diverged"),
-        F.median("best").alias("median_best"),
     )
+    medians = exact_quantiles(joined, "best", config, (0.5,)).select(*config, F.col("q0").alias("median_best"))
+    return counts.join(medians, config, "left")
 
 
 CONFIG_COMPARISON_SQL = (
