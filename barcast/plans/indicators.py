@@ -208,3 +208,95 @@ def _audit_sql() -> str:
 
 
 INDICATOR_AUDIT_SQL = _audit_sql()
+
+
+# Reference SQL for the recursive indicators: recursive CTEs that advance one
+# bar per step, straight from the definitions.
+
+
+def _ema_cte(n: int) -> str:
+    a = 2.0 / (n + 1)
+    return f"""e{n}(instrument_id, t, v) AS (
+  SELECT instrument_id, {n - 1}, avg(close) FROM priced WHERE t < {n} GROUP BY instrument_id HAVING count(*) = {n}
+  UNION ALL
+  SELECT p.instrument_id, p.t, {a!r} * p.close + (1 - {a!r}) * e.v
+  FROM e{n} e JOIN priced p ON p.instrument_id = e.instrument_id AND p.t = e.t + 1
+)"""
+
+
+EXPONENTIAL_AVERAGES_SQL = (
+    "WITH RECURSIVE " + PRICED_BARS_CTE + ",\n" + ",\n".join(_ema_cte(n) for n in ind.EMA_PERIODS)
+    + "\nSELECT p.instrument_id, p.date, "
+    + ", ".join(f"e{n}.v AS ema{n}" for n in ind.EMA_PERIODS) + " FROM priced p "
+    + " ".join(f"LEFT JOIN e{n} ON e{n}.instrument_id = p.instrument_id AND e{n}.t = p.t" for n in ind.EMA_PERIODS)
+)
+
+
+def _kama_cte(n: int) -> str:
+    return f"""k{n}(instrument_id, t, v) AS (
+  SELECT instrument_id, t, close FROM steps WHERE t = {n - 1}
+  UNION ALL
+  SELECT s.instrument_id, s.t, k.v + s.sc{n} * (s.close - k.v)
+  FROM k{n} k JOIN steps s ON s.instrument_id = k.instrument_id AND s.t = k.t + 1
+)"""
+
+
+def _kama_sql() -> str:
+    w = "OVER (PARTITION BY instrument_id ORDER BY t"
+    sc = []
+    for n in ind.KAMA_PERIODS:
+        change = f"abs(close - lag(close, {n}) {w}))"
+        vol = f"sum(step) {w} ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
+        er = f"CASE WHEN {vol} = 0 THEN 0 ELSE {change} / {vol} END"
+        sc.append(f"power(({er}) * (2.0 / 3 - 2.0 / 31) + 2.0 / 31, 2) AS sc{n}")
+    return (
+        "WITH RECURSIVE " + PRICED_BARS_CTE + f""",
+diffs AS (SELECT *, abs(close - lag(close) {w})) AS step FROM priced),
+steps AS (SELECT instrument_id, t, close, {", ".join(sc)} FROM diffs),
+""" + ",\n".join(_kama_cte(n) for n in ind.KAMA_PERIODS)
+        + "\nSELECT p.instrument_id, p.date, "
+        + ", ".join(f"CASE WHEN k{n}.t >= {n} THEN k{n}.v END AS KAMA{n}" for n in ind.KAMA_PERIODS)
+        + " FROM priced p "
+        + " ".join(f"LEFT JOIN k{n} ON k{n}.instrument_id = p.instrument_id AND k{n}.t = p.t"
+                   for n in ind.KAMA_PERIODS)
+    )
+
+
+ADAPTIVE_AVERAGES_SQL = _kama_sql()
+
+DIRECTIONAL_INDEX_SQL = (
+    "WITH RECURSIVE " + LATEST_BARS_CTE + """,
+hlc AS (
+  SELECT instrument_id, date, high, low, close,
+         row_number() OVER (PARTITION BY instrument_id ORDER BY date) - 1 AS t
+  FROM bars WHERE high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL
+),
+moves AS (
+  SELECT *, greatest(high - low, abs(high - lag(close) OVER o), abs(low - lag(close) OVER o)) AS tr,
+         high - lag(high) OVER o AS up, lag(low) OVER o - low AS dn
+  FROM hlc WINDOW o AS (PARTITION BY instrument_id ORDER BY t)
+),
+x AS (
+  SELECT instrument_id, t, tr, CASE WHEN up > greatest(dn, 0) THEN up ELSE 0 END AS pdm,
+         CASE WHEN dn > greatest(up, 0) THEN dn ELSE 0 END AS mdm
+  FROM moves WHERE t >= 1
+),
+s(instrument_id, t, str, sp, sm) AS (
+  SELECT instrument_id, 5, sum(tr), sum(pdm), sum(mdm) FROM x WHERE t <= 5 GROUP BY instrument_id
+  HAVING count(*) = 5
+  UNION ALL
+  SELECT x.instrument_id, x.t, s.str * (1 - 1.0 / 5) + x.tr, s.sp * (1 - 1.0 / 5) + x.pdm, s.sm * (1 - 1.0 / 5) + x.mdm
+  FROM s JOIN x ON x.instrument_id = s.instrument_id AND x.t = s.t + 1
+),
+di AS (
+  SELECT instrument_id, t, CASE WHEN str = 0 THEN 0 ELSE 100 * sp / str END AS pdi,
+         CASE WHEN str = 0 THEN 0 ELSE 100 * sm / str END AS mdi FROM s
+),
+dx AS (SELECT instrument_id, t, CASE WHEN pdi + mdi = 0 THEN 0 ELSE 100 * abs(pdi - mdi) / (pdi + mdi) END AS dx FROM di),
+a(instrument_id, t, v) AS (
+  SELECT instrument_id, 9, avg(dx) FROM dx WHERE t <= 9 GROUP BY instrument_id HAVING count(*) = 5
+  UNION ALL
+  SELECT d.instrument_id, d.t, ((5 - 1) * a.v + d.dx) / 5 FROM a JOIN dx d ON d.instrument_id = a.instrument_id AND d.t = a.t + 1
+)
+SELECT h.instrument_id, h.date, a.v AS ADX5 FROM hlc h LEFT JOIN a ON a.instrument_id = h.instrument_id AND a.t = h.t"""
+)

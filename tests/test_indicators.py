@@ -162,3 +162,17 @@ def test_indicator_frame_agrees_with_single_jobs(spark, sf001):
                        ["instrument_id", "date"])
     bad = joined.where("NOT (ema10 <=> e10)").count()
     assert bad == 0
+
+
+RECURSIVE_SQL = [
+    (jobs.exponential_averages, jobs.EXPONENTIAL_AVERAGES_SQL),
+    (jobs.adaptive_averages, jobs.ADAPTIVE_AVERAGES_SQL),
+    (jobs.directional_index, jobs.DIRECTIONAL_INDEX_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", RECURSIVE_SQL, ids=[c[0].__name__ for c in RECURSIVE_SQL])
+@pytest.mark.parametrize("root_name", ["sf001", "odd"])
+def test_recursive_indicators_match_recursive_sql(spark, request, root_name, job, sql):
+    root = request.getfixturevalue(root_name)
+    assert_matches_sql(job(spark, root), root, sql)
