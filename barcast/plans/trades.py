@@ -15,6 +15,8 @@ from barcast.operators import trades as tr
 from barcast.sources.storage import run_dir
 from barcast.sources.tables import read_table, read_trades
 
+BAR_INPUTS = ["instrument_id", "ts", "size"]
+
 CURRENT_TRADES_CTE = """current AS (
   SELECT * FROM ticks
   QUALIFY row_number() OVER (PARTITION BY trade_id ORDER BY msg_seq DESC) = 1
@@ -44,7 +46,7 @@ CLEAN_TRADES_SQL = (
 
 def five_minute_bars(spark: SparkSession, root: str) -> DataFrame:
     """5-minute OHLCV bars per instrument from current trades, buckets aligned in UTC."""
-    return tr.ohlcv(read_trades(spark, root), tr.FIVE_MINUTES)
+    return tr.ohlcv(read_trades(spark, root, BAR_INPUTS), tr.FIVE_MINUTES)
 
 
 def _ohlcv_sql(seconds: int) -> str:
@@ -64,7 +66,7 @@ FIVE_MINUTE_BARS_SQL = _ohlcv_sql(300)
 
 def hourly_bars(spark: SparkSession, root: str) -> DataFrame:
     """Hourly OHLCV bars per instrument from current trades, hours aligned in UTC."""
-    return tr.ohlcv(read_trades(spark, root), tr.ONE_HOUR)
+    return tr.ohlcv(read_trades(spark, root, BAR_INPUTS), tr.ONE_HOUR)
 
 
 HOURLY_BARS_SQL = _ohlcv_sql(3600)
@@ -142,7 +144,7 @@ def trade_size_quantiles(spark: SparkSession, root: str, accuracy: int = 10000)
     """Per instrument: current trades and approximate 50th, 90th and 99th size percentiles."""
     q = F.percentile_approx("size", [0.5, 0.9, 0.99], accuracy)
     return (
-        read_trades(spark, root)
+        read_trades(spark, root, ["instrument_id", "size"])
         .groupBy("instrument_id")
         .agg(F.count(F.lit(1)).alias("trades"), q.alias("q"))
         .select("instrument_id", "trades", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),

@@ -62,5 +62,10 @@ def current_trades(ticks: DataFrame) -> DataFrame:
     return latest_rows(ticks, ["trade_id"], "msg_seq").where(F.col("price").isNotNull())
 
 
-def read_trades(spark: SparkSession, root: str) -> DataFrame:
-    return current_trades(read_table(spark, root, "ticks"))
+def read_trades(spark: SparkSession, root: str, columns=None) -> DataFrame:
+    """Current trades; ``columns`` prunes the scan before the reduction."""
+    ticks = read_table(spark, root, "ticks")
+    if columns is not None:
+        keep = ["trade_id", "msg_seq", "price"]
+        ticks = ticks.select(*keep, *[c for c in columns if c not in keep])
+    return current_trades(ticks)
