@@ -174,3 +174,61 @@ FROM v LEFT JOIN instruments i USING (symbol) WHERE NOT v.bad
 
 
 INGESTED_VENDOR_FILES_SQL = _ingest_sql()
+
+
+def vendor_tick_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Vendor 5-minute bars against bars rebuilt from current trades, per instrument.
+
+    Vendor bar times are local wall times; each is placed on the UTC
+    timeline with its instrument's time zone and matched to the trade bar of
+    the same 5-minute bucket. Per instrument: bars on each side, matched
+    bars, and the mean and largest absolute close difference over matched
+    bars with both closes. The trade bars keep their aggregation
+    partitioning, so only the vendor side moves for the join.
+    """
+    from barcast.operators.trades import FIVE_MINUTES, ohlcv
+    from barcast.plans.trades import BAR_INPUTS
+    from barcast.sources.tables import read_trades
+
+    tick = ohlcv(read_trades(spark, root, BAR_INPUTS), FIVE_MINUTES).select(
+        "instrument_id", "bucket_start", F.col("close").alias("tick_close"), F.lit(True).alias("_tick"))
+    zones = read_table(spark, root, "instruments").select("instrument_id", "tz")
+    instant = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', "
+                     "convert_timezone(tz, 'UTC', date))")
+    vendor = bars(spark, root, ["close"]).join(zones, "instrument_id", "left").select(
+        "instrument_id", F.timestamp_micros(instant).alias("bucket_start"), F.col("close").alias("vendor_close"),
+        F.lit(True).alias("_vendor"))
+    both = vendor.join(tick, ["instrument_id", "bucket_start"], "full")
+    diff = F.abs(F.col("vendor_close") - F.col("tick_close"))
+    return both.groupBy("instrument_id").agg(
+        F.count_if(F.col("_vendor").isNotNull()).alias("vendor_bars"),
+        F.count_if(F.col("_tick").isNotNull()).alias("tick_bars"),
+        F.count_if(F.col("_vendor").isNotNull() & F.col("_tick").isNotNull()).alias("matched"),
+        F.avg(diff).alias("mean_abs_close_diff"),
+        F.max(diff).alias("max_abs_close_diff"),
+    )
+
+
+VENDOR_TICK_RECONCILIATION_SQL = (
+    "WITH " + LATEST_BARS_CTE + """,
+current AS (SELECT * FROM ticks QUALIFY row_number() OVER (PARTITION BY trade_id ORDER BY msg_seq DESC) = 1),
+trades AS (SELECT * FROM current WHERE price IS NOT NULL),
+tick AS (
+  SELECT instrument_id, epoch_us(ts) - (epoch_us(ts) % 300000000) AS start_us,
+         arg_max(price, (ts, trade_id)) AS tick_close
+  FROM trades GROUP BY 1, 2
+),
+vendor AS (
+  SELECT b.instrument_id, epoch_us(timezone(i.tz, b.date)) AS start_us, b.close AS vendor_close
+  FROM bars b LEFT JOIN instruments i USING (instrument_id)
+),
+both_sides AS (
+  SELECT coalesce(v.instrument_id, t.instrument_id) AS instrument_id, v.start_us AS v_us, t.start_us AS t_us,
+         abs(v.vendor_close - t.tick_close) AS diff
+  FROM vendor v FULL JOIN tick t ON v.instrument_id = t.instrument_id AND v.start_us = t.start_us
+)
+SELECT instrument_id, count(v_us)::BIGINT AS vendor_bars, count(t_us)::BIGINT AS tick_bars,
+       count(*) FILTER (WHERE v_us IS NOT NULL AND t_us IS NOT NULL)::BIGINT AS matched,
+       avg(diff) AS mean_abs_close_diff, max(diff) AS max_abs_close_diff
+FROM both_sides GROUP BY instrument_id"""
+)

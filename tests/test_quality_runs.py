@@ -63,3 +63,10 @@ def test_vendor_csv_ingest_small_files(spark, tmp_path):
                     (2, "2026-01-05 09:15:00", 3.0, 3.5, 20)}
     bad = {(r.file_name, r.line_no) for r in vc.bad_lines(parsed).collect()}
     assert bad == {("vendor/AAA/AAA_5min_20260105.csv", 4), ("vendor/BBB/BBB_5min_20260105.csv", 3)}
+
+
+@pytest.mark.parametrize("root_name", ["sf001", "odd"])
+def test_vendor_tick_reconciliation_matches_sql(spark, request, root_name):
+    root = request.getfixturevalue(root_name)
+    assert_matches_sql(quality.vendor_tick_reconciliation(spark, root), root,
+                       quality.VENDOR_TICK_RECONCILIATION_SQL)
