@@ -46,11 +46,23 @@ def _touched_days(df: DataFrame) -> list:
     return [r[0] for r in df.select(PART).distinct().collect()]
 
 
+def partition_of(col: str, granularity: str = "day"):
+    """Partition value of a time column: its day, or its hour for busier tables."""
+    if granularity == "hour":
+        return F.date_format(F.col(col), "yyyy-MM-dd'T'HH")
+    return F.to_date(F.col(col))
+
+
 def upsert_latest(
     spark: SparkSession, batch: DataFrame, table: str, staging: str, keys: Sequence[str], order: str, day: str,
+    granularity: str = "day",
 ) -> None:
-    """Merge rows keyed by ``keys``: the row with the greatest ``order`` wins; repeats collapse."""
-    updates = batch.withColumn(PART, F.to_date(F.col(day)))
+    """Merge rows keyed by ``keys``: the row with the greatest ``order`` wins; repeats collapse.
+
+    Rows are partitioned by the day (or hour) of ``day``; a key must always
+    fall in the same partition.
+    """
+    updates = batch.withColumn(PART, partition_of(day, granularity))
     days = _touched_days(updates)
     if not days:
         return
@@ -85,6 +97,11 @@ def replace_ranges(
     _rewrite(spark, merged, table, staging)
 
 
+def read_partitions(spark: SparkSession, table: str, schema, parts: list) -> DataFrame:
+    """The rows of the given partitions of a merged table (partition pruning)."""
+    return _read(spark, table, schema).where(F.col(PART).isin(parts)).drop(PART)
+
+
 def read_table(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
     """A merged table without its partition column.
 

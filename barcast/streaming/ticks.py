@@ -19,6 +19,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from barcast.operators import trades as tr
+from barcast.sources.tables import latest_rows
 from barcast.streaming import sinks
 
 BAR_SCHEMA = (
@@ -62,7 +63,7 @@ def _bucket_bars(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iter
     rather than DataFrame operations, which cost more per call than the
     work itself.
     """
-    instrument_id, bucket = key
+    instrument_id, bucket_us = key
     if state.hasTimedOut:
         state.remove()
         return
@@ -84,7 +85,7 @@ def _bucket_bars(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iter
                   [latest[t][3] for t in ids], deadline))
     state.setTimeoutTimestamp(deadline + 1)
     live = sorted((u, t, p, z) for t, (q, u, p, z) in latest.items() if p is not None)
-    bar = {"instrument_id": [instrument_id], "bucket_start": [bucket], "open": [None], "high": [None],
+    bar = {"instrument_id": [instrument_id], "bucket_us": [bucket_us], "open": [None], "high": [None],
            "low": [None], "close": [None], "volume": [None], "trades": [len(live)]}
     if live:
         prices = [p for _, _, p, _ in live]
@@ -99,26 +100,74 @@ def start_stream_bars(
 ) -> StreamingQuery:
     """5-minute bars from the tick stream, corrections applied, late messages dropped.
 
+    A message counts only when it arrives within ``allowance_seconds`` after
+    its bucket ends. Each micro-batch keeps every trade's latest counted
+    message in a trade-state table (hour partitions; only the hours the
+    batch touches are rewritten), then recomputes the bars of the buckets it
+    touched from that table with the batch bar aggregate, and merges them
+    into ``table``. A correction never moves a trade to another bucket, so
+    untouched buckets never change. A bucket left with only void trades is
+    kept as an empty marker and hidden by ``stream_bars_table``. Everything
+    runs in the JVM; offsets are checkpointed and both merges are
+    idempotent, so a replayed batch changes nothing.
+    """
+    ticks = tick_stream(spark, source, schema, files_per_batch)
+    counted = ticks.where(~tr.lateness(ticks, allowance_seconds)).select(
+        "instrument_id", "trade_id", "msg_seq", "ts", "price", "size",
+        tr.bucket_start("ts", tr.FIVE_MINUTES).alias("bucket_start"))
+    trades_table = f"{table}-trades"
+    keys = ["instrument_id", "bucket_start"]
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        latest = latest_rows(batch, ["trade_id"], "msg_seq").persist()
+        try:
+            sinks.upsert_latest(spark, latest, trades_table, f"{checkpoint}-staging/trades", ["trade_id"], "msg_seq",
+                                "bucket_start", granularity="hour")
+            touched = latest.select(*keys).distinct()
+            hours = [r[0] for r in latest.select(sinks.partition_of("bucket_start", "hour")).distinct().collect()]
+            current = sinks.read_partitions(spark, trades_table, latest.withColumn(sinks.PART, F.lit("")).schema,
+                                            hours).join(touched, keys, "left_semi")
+            live = tr.ohlcv(current.where(F.col("price").isNotNull()), tr.FIVE_MINUTES)
+            bars = touched.join(live, keys, "left").fillna({"trades": 0}).withColumn("_batch", F.lit(batch_id))
+            sinks.upsert_latest(spark, bars, table, f"{checkpoint}-staging/bars", keys, "_batch", "bucket_start")
+        finally:
+            latest.unpersist()
+
+    writer = counted.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+def start_stream_bars_stateful(
+    spark: SparkSession, source: str, schema: StructType, table: str, checkpoint: str, allowance_seconds: int = 600,
+    files_per_batch: int | None = None, available_now: bool = True,
+) -> StreamingQuery:
+    """The same bars with the trade state in the stream's state store.
+
     A message counts only when it arrives within ``allowance_seconds`` after
     its bucket ends. State is kept per (instrument, bucket): each trade's
     latest counted message. Every batch emits the current bar of the buckets
     it touched and merges it into ``table``; a bucket's state is dropped
     once the watermark passes its deadline, after which no message can
-    count for it. A bucket left with only void trades is removed.
+    count for it. This calls Python once per touched bucket and batch, which
+    costs more than the table-based ``start_stream_bars`` on small buckets.
     """
     ticks = tick_stream(spark, source, schema, files_per_batch)
-    bucket = tr.bucket_start("ts", tr.FIVE_MINUTES)
+    bucket_us = F.unix_micros(tr.bucket_start("ts", tr.FIVE_MINUTES))
+    # Keys and values are plain numbers: the per-group cost of the pandas
+    # state operator grows with timestamp columns to convert.
     counted = ticks.where(~tr.lateness(ticks, allowance_seconds)).select(
         "instrument_id", "trade_id", "msg_seq", "price", "size", "received_at",
-        bucket.alias("bucket_start"),
+        bucket_us.alias("bucket_us"),
         F.unix_micros("ts").alias("ts_us"),
-        ((F.unix_micros(bucket) / 1000).cast("long") + (tr.FIVE_MINUTES + allowance_seconds) * 1000).alias(
-            "deadline_ms"),
+        ((bucket_us / 1000).cast("long") + (tr.FIVE_MINUTES + allowance_seconds) * 1000).alias("deadline_ms"),
     )
+    state_out = BAR_SCHEMA.replace("bucket_start timestamp", "bucket_us long")
     bars = (counted.withWatermark("received_at", "1 minute")
-            .groupBy("instrument_id", "bucket_start")
-            .applyInPandasWithState(_bucket_bars, BAR_SCHEMA, TRADE_STATE_SCHEMA, "update",
-                                    GroupStateTimeout.EventTimeTimeout))
+            .groupBy("instrument_id", "bucket_us")
+            .applyInPandasWithState(_bucket_bars, state_out, TRADE_STATE_SCHEMA, "update",
+                                    GroupStateTimeout.EventTimeTimeout)
+            .withColumn("bucket_start", F.timestamp_micros("bucket_us")).drop("bucket_us"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         sinks.upsert_latest(spark, batch.withColumn("_batch", F.lit(batch_id)), table, f"{checkpoint}-staging",

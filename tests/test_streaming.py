@@ -121,3 +121,16 @@ def test_bar_merge_and_averages_match_batch(spark):
     assert len(rows) == len(closes)
     for r, e in zip(rows, want):
         assert (r["ema5"] is None and np.isnan(e)) or r["ema5"] == pytest.approx(e)
+
+
+def test_stateful_stream_bars_match_batch(spark):
+    ticks = _ticks(spark)
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    landing, table, ckpt = (os.path.join(work, x) for x in ("landing", "table", "ckpt"))
+    _land(ticks, landing, 3, "msg_seq")
+    st.start_stream_bars_stateful(spark, f"{landing}/*", ticks.schema, table, ckpt,
+                                  files_per_batch=1).awaitTermination()
+    got = st.stream_bars_table(spark, table).select(*[f.split()[0] for f in st.BAR_SCHEMA.split(", ")])
+    from barcast.operators.trades import lateness
+    expected = ohlcv(current_trades(ticks.where(~lateness(ticks))), 300)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
