@@ -22,10 +22,19 @@ def write_csv(df: DataFrame, path: str) -> None:
      .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path))
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read CSV written by ``write_csv``: columns found by header name, cast to ``schema``."""
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, sep: str = ",") -> DataFrame:
+    """Read delimited text with a header: columns found by header name.
+
+    With ``schema`` each named column is cast to its type (an explicit schema
+    avoids the extra pass of inference and keeps ``nan`` from turning a
+    column into text). Without one, types are inferred, and lower-case
+    ``nan`` is read as NaN.
+    """
+    if schema is None:
+        return (spark.read.option("header", True).option("inferSchema", True).option("sep", sep)
+                .option("nanValue", "nan").csv(path))
     raw = (spark.read.option("header", True).option("inferSchema", False).option("nanValue", "NaN")
-           .csv(path))
+           .option("sep", sep).csv(path))
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:
         raise ValueError(f"CSV at {path} lacks columns {missing}")
