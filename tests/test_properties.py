@@ -88,3 +88,12 @@ def test_csv_inference_reads_lower_case_nan(spark, tmp_path):
     assert dict(df.dtypes)["close"] == "double" and dict(df.dtypes)["volume"] in ("int", "bigint")
     vals = [r.close for r in df.orderBy("date").collect()]
     assert vals[0] == 100.5 and math.isnan(vals[1])
+
+
+def test_sized_conf_scales_partitions(spark, sf001):
+    from barcast.sources.session import input_bytes, sized_conf
+
+    small = sized_conf(input_bytes(spark, sf001, ["ticks", "bar_feed"]), cores=8)
+    assert small["spark.sql.shuffle.partitions"] == "8"
+    big = sized_conf(100 * 1024 ** 4, cores=8000)
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // (128 * 1024 ** 2)
