@@ -46,7 +46,7 @@ def lag_name(column: str, prefix: str = LAG_PREFIX) -> str:
 # The 23 lag features in bar column order.
 LAG_FEATURES = tuple(lag_name(c) for c in FEATURE_SOURCES)
 
-# The 24 columns kept by the feature job, in its keep-list order: the
+# The 24 columns of the close-order feature set, in keep-list order: the
 # current close, the lagged prices in the order close, high, low, open,
 # then the lagged indicators in bar column order.
 KEEP_LIST = (

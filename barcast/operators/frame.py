@@ -118,9 +118,9 @@ def lag_by_value(
 ) -> DataFrame:
     """Lags in order of ``value`` (NULL first, ties by ``tie``).
 
-    Each bar receives the values of the next-cheaper bar. This reproduces a
-    feature job that orders its lag window by the target, which leaks the
-    target into the features; time order is the sound choice.
+    Each bar receives the values of the next-cheaper bar. Ordering the lag
+    window by the target leaks the target into the features; this variant
+    exists to measure that leak, and time order is the sound choice.
     """
     return add_lags(bars, cols, [F.col(value).asc_nulls_first(), F.col(tie)], keys)
 

@@ -154,15 +154,15 @@ CSV_ROUND_TRIP_SQL = "WITH " + FRAME_CTE + "\nSELECT * FROM frame"
 
 
 def close_order_frame(spark: SparkSession, root: str) -> DataFrame:
-    """The feature job's frame: lags in order of close, complete rows only."""
+    """Close-order frame: lags taken in order of close, complete rows only."""
     return fr.supervised_frame(bars(spark, root, FEATURE_SOURCES), by_value=True)
 
 
 def close_order_export(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Export the close-order frame as CSV with a header and read it back.
 
-    This reproduces the original feature job, whose lag order leaks the
-    target: each row's lags come from the next-cheaper bar.
+    Lagging in close order leaks the target: each row's lags come from the
+    next-cheaper bar. The export exists to measure and reproduce that leak.
     """
     f = close_order_frame(spark, root)
     path = f"{out_dir or run_dir(spark, 'close_order_export')}/data"
@@ -227,7 +227,7 @@ STORED_TEST_SPLIT_SQL = (
 )
 
 
-# ------------------------------------------------- the original Spark scaling
+# ------------------------------------------------- close-order scaling and split
 
 
 def close_order_scaled_split(spark: SparkSession, root: str) -> DataFrame:
