@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from barcast.operators.frame import positions_chunked
+from barcast.operators.frame import add_lags_chunked, positions_chunked
 
 
 def linear_recurrence(
@@ -86,3 +86,36 @@ def ema_chunked(
     res = linear_recurrence(d, a, b, time, keys, out="_y")
     return res.withColumn(out, F.when((p >= n) & (F.col("_have") == n), F.col("_y"))).drop(
         "_y", "_pos", "_n", "_seed", "_have")
+
+
+def kama_chunked(
+    df: DataFrame, n: int, price: str = "close", keys: Sequence[str] = ("instrument_id",), time: str = "date",
+    fast: int = 2, slow: int = 30, out: str | None = None,
+) -> DataFrame:
+    """Kaufman adaptive average of ``price`` over ``n`` bars, without one task per series.
+
+    The efficiency ratio needs the value n rows back and a rolling sum of
+    absolute one-row changes. The running sum is a chunked recurrence (a =
+    1), and the values n rows back come from an equi-join on (series,
+    position - n), a fine-grained key with no hot spot. The average itself is
+    the recurrence k_t = (1 - sc_t) k_{t-1} + sc_t x_t seeded with x at the
+    n-th row. NULL before row n + 1; equals the sequential definition.
+    """
+    out = out or f"KAMA{n}"
+    keys = list(keys)
+    fast_sc, slow_sc = 2.0 / (fast + 1), 2.0 / (slow + 1)
+    pos = positions_chunked(add_lags_chunked(df, [price], time, keys, prefix="_prev_"), time, keys)
+    step = F.coalesce(F.abs(F.col(price) - F.col(f"_prev_{price}")), F.lit(0.0))
+    run = linear_recurrence(pos, F.lit(1.0), step, time, keys, out="_run")
+    back = run.select(*keys, (F.col("_pos") + n).alias("_pos"), F.col(price).alias("_x_back"),
+                      F.col("_run").alias("_run_back"))
+    joined = run.join(back, [*keys, "_pos"], "left")
+    vol = F.col("_run") - F.col("_run_back")
+    er = F.when(vol != 0, F.abs(F.col(price) - F.col("_x_back")) / vol).otherwise(F.lit(0.0))
+    sc = F.pow(er * (fast_sc - slow_sc) + slow_sc, 2)
+    p = F.col("_pos")
+    a = F.when(p <= n, F.lit(0.0)).otherwise(1 - sc)
+    b = F.when(p < n, F.lit(0.0)).when(p == n, F.col(price)).otherwise(sc * F.col(price))
+    res = linear_recurrence(joined, a, b, time, keys, out="_k")
+    return res.withColumn(out, F.when(p > n, F.col("_k"))).drop(
+        "_k", "_pos", "_n", "_run", "_x_back", "_run_back", f"_prev_{price}")

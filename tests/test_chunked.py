@@ -77,3 +77,19 @@ def test_linear_recurrence_matches_loop(spark):
     assert got.keys() == want.keys()
     for t in want:
         assert got[t] == pytest.approx(want[t], rel=1e-12, abs=1e-12)
+
+
+@pytest.mark.parametrize("root_name", ["sf001", "odd"])
+def test_chunked_kama_equals_sequential(spark, request, root_name):
+    from barcast.operators.recurrence import kama_chunked
+    from barcast.plans.indicators import adaptive_averages, priced_bars
+
+    root = request.getfixturevalue(root_name)
+    b = priced_bars(spark, root).select("instrument_id", "date", "close")
+    seq = {(r.instrument_id, r.date): r for r in adaptive_averages(spark, root).collect()}
+    for n in (10, 30):
+        got = {(r.instrument_id, r.date): r[f"KAMA{n}"] for r in kama_chunked(b, n).collect()}
+        assert got.keys() == seq.keys()
+        for k, v in got.items():
+            want = seq[k][f"KAMA{n}"]
+            assert (v is None and want is None) or v == pytest.approx(want, rel=1e-9)
