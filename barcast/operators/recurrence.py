@@ -119,3 +119,44 @@ def kama_chunked(
     res = linear_recurrence(joined, a, b, time, keys, out="_k")
     return res.withColumn(out, F.when(p > n, F.col("_k"))).drop(
         "_k", "_pos", "_n", "_run", "_x_back", "_run_back", f"_prev_{price}")
+
+
+def adx_chunked(
+    df: DataFrame, n: int = 5, keys: Sequence[str] = ("instrument_id",), time: str = "date", out: str | None = None,
+) -> DataFrame:
+    """Average directional index with Wilder smoothing, without one task per series.
+
+    True range and directional movements need only the previous bar (a
+    chunked lag); the three Wilder sums and the final smoothing are linear
+    recurrences, and the directional index between them is row-local. The
+    seed of the final smoothing is a per-series mean over positions n + 1 ..
+    2n. Equals the sequential definition; NULL before position 2n.
+    """
+    out = out or f"ADX{n}"
+    keys = list(keys)
+    d = positions_chunked(add_lags_chunked(df, ["high", "low", "close"], time, keys, prefix="_p_"), time, keys)
+    p = F.col("_pos")
+    h, lo, c_prev = F.col("high"), F.col("low"), F.col("_p_close")
+    up, dn = h - F.col("_p_high"), F.col("_p_low") - lo
+    d = d.withColumns({
+        "_tr": F.greatest(h - lo, F.abs(h - c_prev), F.abs(lo - c_prev)),
+        "_pdm": F.when(up > F.greatest(dn, F.lit(0.0)), up).otherwise(F.lit(0.0)),
+        "_mdm": F.when(dn > F.greatest(up, F.lit(0.0)), dn).otherwise(F.lit(0.0)),
+    })
+    a = F.when(p <= n + 1, F.lit(1.0)).otherwise(F.lit(1 - 1.0 / n))
+    for x in ("_tr", "_pdm", "_mdm"):
+        d = linear_recurrence(d, a, F.when(p >= 2, F.col(x)).otherwise(F.lit(0.0)), time, keys, out=f"_s{x}")
+    pdi = F.when(F.col("_s_tr") != 0, 100 * F.col("_s_pdm") / F.col("_s_tr")).otherwise(F.lit(0.0))
+    mdi = F.when(F.col("_s_tr") != 0, 100 * F.col("_s_mdm") / F.col("_s_tr")).otherwise(F.lit(0.0))
+    d = d.withColumn("_pdi", pdi).withColumn("_mdi", mdi).withColumn(
+        "_dx", F.when(F.col("_pdi") + F.col("_mdi") != 0,
+                      100 * F.abs(F.col("_pdi") - F.col("_mdi")) / (F.col("_pdi") + F.col("_mdi"))).otherwise(0.0))
+    seed = d.where((p > n) & (p <= 2 * n)).groupBy(*keys).agg(
+        F.avg("_dx").alias("_seed"), F.count(F.lit(1)).alias("_have"))
+    d = d.join(seed, keys, "left")
+    a2 = F.when(p <= 2 * n, F.lit(0.0)).otherwise(F.lit((n - 1) / n))
+    b2 = F.when(p < 2 * n, F.lit(0.0)).when(p == 2 * n, F.col("_seed")).otherwise(F.col("_dx") / n)
+    res = linear_recurrence(d, a2, b2, time, keys, out="_adx")
+    helpers = ["_adx", "_pos", "_n", "_seed", "_have", "_tr", "_pdm", "_mdm", "_s_tr", "_s_pdm", "_s_mdm",
+               "_pdi", "_mdi", "_dx", "_p_high", "_p_low", "_p_close"]
+    return res.withColumn(out, F.when((p >= 2 * n) & (F.col("_have") == n), F.col("_adx"))).drop(*helpers)

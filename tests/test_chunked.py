@@ -93,3 +93,20 @@ def test_chunked_kama_equals_sequential(spark, request, root_name):
         for k, v in got.items():
             want = seq[k][f"KAMA{n}"]
             assert (v is None and want is None) or v == pytest.approx(want, rel=1e-9)
+
+
+@pytest.mark.parametrize("root_name", ["sf001", "odd"])
+def test_chunked_adx_equals_sequential(spark, request, root_name):
+    from barcast.operators import indicators as ind
+    from barcast.operators.recurrence import adx_chunked
+    from barcast.plans.frames import bars as current_bars
+    from barcast.plans.indicators import directional_index
+
+    root = request.getfixturevalue(root_name)
+    b = ind.priced(current_bars(spark, root, ("high", "low", "close")), ("high", "low", "close")).select(
+        "instrument_id", "date", "high", "low", "close")
+    seq = {(r.instrument_id, r.date): r.ADX5 for r in directional_index(spark, root).collect()}
+    got = {(r.instrument_id, r.date): r.ADX5 for r in adx_chunked(b).collect()}
+    assert got.keys() == seq.keys()
+    for k, v in got.items():
+        assert (v is None and seq[k] is None) or v == pytest.approx(seq[k], rel=1e-9, abs=1e-9)
