@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from barcast.functions.columns import INDICATORS, present
 from barcast.operators import indicators as ind
+from barcast.operators import recurrence as rc
 from barcast.plans.frames import bars
 from barcast.sources.sql_parts import LATEST_BARS_CTE, PRICED_BARS_CTE
 
@@ -41,12 +42,27 @@ SIMPLE_AVERAGES_SQL = (
 )
 
 
-def exponential_averages(spark: SparkSession, root: str) -> DataFrame:
-    """ema5, ema10, ema15 and ema20 of close, seeded with the first simple average."""
+def exponential_averages(spark: SparkSession, root: str, chunked: bool = False) -> DataFrame:
+    """ema5, ema10, ema15 and ema20 of close, seeded with the first simple average.
+
+    ``chunked`` scans each instrument per day with a carried state instead of
+    one task per instrument, for series too long for one task.
+    """
+    if chunked:
+        base = priced_bars(spark, root).select(*KEYS, "close")
+        return _join_each(base, [rc.ema_chunked(base, n) for n in ind.EMA_PERIODS], ind.RECURSIVE_OUTPUTS["ema"])
     return ind.recursive_indicators(priced_bars(spark, root), ["ema"]).select(
         *KEYS, *ind.RECURSIVE_OUTPUTS["ema"])
 
 
+def _join_each(base: DataFrame, parts: list[DataFrame], names) -> DataFrame:
+    """Combine one-indicator results that share the bar keys."""
+    out = base.select(*KEYS)
+    for part, name in zip(parts, names):
+        out = out.join(part.select(*KEYS, name), list(KEYS), "left")
+    return out.select(*KEYS, *names)
+
+
 def volatility_bands(spark: SparkSession, root: str) -> DataFrame:
     """Upper, middle and lower 20-bar bands of close, two population deviations wide."""
     return ind.bollinger(priced_bars(spark, root)).select(*KEYS, "upperband", "middleband", "lowerband")
@@ -90,8 +106,12 @@ def typical_prices(spark: SparkSession, root: str) -> DataFrame:
 TYPICAL_PRICES_SQL = "WITH " + LATEST_BARS_CTE + "\nSELECT instrument_id, date, (high + low + close) / 3 AS TYPPRICE FROM bars"
 
 
-def adaptive_averages(spark: SparkSession, root: str) -> DataFrame:
-    """KAMA10, KAMA20 and KAMA30 of close (fast constant 2, slow 30)."""
+def adaptive_averages(spark: SparkSession, root: str, chunked: bool = False) -> DataFrame:
+    """KAMA10, KAMA20 and KAMA30 of close (fast constant 2, slow 30); ``chunked`` as for the EMAs."""
+    if chunked:
+        base = priced_bars(spark, root).select(*KEYS, "close")
+        return _join_each(base, [rc.kama_chunked(base, n) for n in ind.KAMA_PERIODS],
+                          ind.RECURSIVE_OUTPUTS["kama"])
     return ind.recursive_indicators(priced_bars(spark, root), ["kama"]).select(
         *KEYS, *ind.RECURSIVE_OUTPUTS["kama"])
 
@@ -126,12 +146,15 @@ SELECT instrument_id, date, CASE WHEN t >= 4 AND d <> 0 THEN (p - m) / (0.015 *
 )
 
 
-def directional_index(spark: SparkSession, root: str) -> DataFrame:
+def directional_index(spark: SparkSession, root: str, chunked: bool = False) -> DataFrame:
     """ADX5: five-bar average directional index, Wilder smoothing.
 
-    Uses bars with high, low and close present (open is not needed).
+    Uses bars with high, low and close present (open is not needed);
+    ``chunked`` as for the EMAs.
     """
     b = ind.priced(bars(spark, root, ("high", "low", "close")), ("high", "low", "close"))
+    if chunked:
+        return rc.adx_chunked(b.select(*KEYS, "high", "low", "close")).select(*KEYS, "ADX5")
     return ind.recursive_indicators(b, ["adx"]).select(*KEYS, "ADX5")
 
 

@@ -176,3 +176,13 @@ RECURSIVE_SQL = [
 def test_recursive_indicators_match_recursive_sql(spark, request, root_name, job, sql):
     root = request.getfixturevalue(root_name)
     assert_matches_sql(job(spark, root), root, sql)
+
+
+@pytest.mark.parametrize("job", [jobs.exponential_averages, jobs.directional_index], ids=["ema", "adx"])
+def test_chunked_jobs_equal_default(spark, sf001, job):
+    a = {(r[0], r[1]): tuple(r[2:]) for r in rows_of_spark(job(spark, sf001))}
+    b = {(r[0], r[1]): tuple(r[2:]) for r in rows_of_spark(job(spark, sf001, chunked=True))}
+    assert a.keys() == b.keys()
+    for k in a:
+        for x, y in zip(a[k], b[k]):
+            assert (x is None and y is None) or y == pytest.approx(x, rel=1e-9, abs=1e-9)
