@@ -58,8 +58,8 @@ def slices(texts: pa.Array, size: int = 4 * BLOCK_BYTES) -> Iterator[tuple[int,
         row = stop
 
 
-def hash_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word of the buffer, and for each text the index of its first word.
+def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Flags the first byte of every word.
 
     ``offsets`` cut the buffer into texts (or lines); no word crosses a cut.
     """
@@ -68,7 +68,15 @@ def hash_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     first[1:] &= ~word[:-1]
     heads = offsets[:-1][offsets[:-1] < offsets[1:]]
     first[heads] = word[heads]
-    starts = np.flatnonzero(first)
+    return first
+
+
+def hash_words(data: np.ndarray, offsets: np.ndarray, first: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word of the buffer, and for each text the index of its first word.
+
+    ``first`` replaces the word starts where texts are cut more finely.
+    """
+    starts = np.flatnonzero(word_starts(data, offsets) if first is None else first)
     hashes = np.empty(len(starts), np.uint64)
     stops = np.append(starts[1:], len(data))
     at = 0
