@@ -1,7 +1,9 @@
 """Intermediate tables of the corpus jobs.
 
 They are written under the cluster's shared checkpoint folder and read back,
-so a lost executor costs a re-read and not a recomputation.
+so a lost executor costs a re-read and not a recomputation. Once a table is
+written, the shuffle files that led to it are of no more use; Spark removes
+them at the end of the write instead of at some later garbage collection.
 """
 
 from __future__ import annotations
@@ -10,9 +12,17 @@ from pyspark.sql import DataFrame
 
 from barcast.sources.storage import run_dir
 
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` to a new shared folder and return it as read from there."""
-    path = run_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = run_dir(spark, job)
+    before = spark.conf.get(CLEAN_UP, "false")
+    spark.conf.set(CLEAN_UP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEAN_UP, before)
+    return spark.read.schema(df.schema).parquet(path)
