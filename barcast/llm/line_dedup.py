@@ -24,6 +24,9 @@ from barcast.llm.words import buffers, hash_shingles, hash_words, slices
 from barcast.sources.tables import read_table
 
 
+LINE_STEP = 40503
+
+
 def cut_lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Offsets of every line, its text's row, and its number within the text."""
     breaks = np.flatnonzero(data == 10)
@@ -78,25 +81,26 @@ def repeated_lines(docs: DataFrame, width: int = 5, percent: int = 80,
                   "line-classes")
     shared = setjoin.shared_tokens(sets.where("size(heads) > 0"), "line-tokens")
 
-    def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        flat = np.zeros(setjoin.BUCKETS, np.int64)
-        for batch in batches:
-            for start, stop in slices(batch.column("text")):
-                found, bounds, rows, numbers = line_sets(batch.column("text").slice(start, stop - start), flat)
-                wanted = batch.column("lines").slice(start, stop - start)
-                asked = np.isin(rows << 32 | numbers, np.repeat(np.arange(stop - start), wanted.value_lengths().to_numpy()) << 32
-                                | wanted.flatten().to_numpy())
-                table = pa.RecordBatch.from_arrays(
-                    [batch.column("id").slice(start, stop - start).take(pa.array(rows)), pa.array(numbers.astype(np.int32)),
-                     setjoin.lists(found.view(np.int64), bounds)], ["doc", "line", "tokens"])
-                yield table.filter(pa.array(asked))
-
     def later_matches(pairs: DataFrame) -> DataFrame:
         """The later line of each pair that is similar in full."""
         pairs = stored(pairs, "line-candidates")
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("at")).distinct().groupBy(
-            F.col("at.doc").alias("id")).agg(F.collect_list("at.line").alias("lines"))
-        full = texts.join(wanted, "id").mapInArrow(full_sets, f"doc {id_type}, line int, tokens array<long>")
+        spot = F.pmod(F.xxhash64("at.doc"), F.lit(setjoin.MARKS)) + F.col("at.line") * LINE_STEP
+        wanted = docs.sparkSession.sparkContext.broadcast(setjoin.mark(pairs.select(F.explode(F.array("a", "b")).alias("at")).select(
+            F.pmod(spot, F.lit(setjoin.MARKS)).alias("bit"))))
+
+        def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            flat = np.zeros(setjoin.BUCKETS, np.int64)
+            for batch in batches:
+                for start, stop in slices(batch.column("text")):
+                    found, bounds, rows, numbers = line_sets(batch.column("text").slice(start, stop - start), flat)
+                    spots = batch.column("bit").to_numpy()[start:stop][rows] + numbers * LINE_STEP
+                    table = pa.RecordBatch.from_arrays(
+                        [batch.column("id").slice(start, stop - start).take(pa.array(rows)), pa.array(numbers.astype(np.int32)),
+                         setjoin.lists(found.view(np.int64), bounds)], ["doc", "line", "tokens"])
+                    yield table.filter(pa.array(setjoin.marked(wanted.value, spots % setjoin.MARKS)))
+
+        full = texts.withColumn("bit", F.pmod(F.xxhash64("id"), F.lit(setjoin.MARKS))).mapInArrow(
+            full_sets, f"doc {id_type}, line int, tokens array<long>")
         full = stored(full.select(F.struct("doc", "line").alias("id"), "tokens"), "line-full")
         return stored(setjoin.verified(pairs, full, percent).select(F.col("b").alias("id")).distinct(), "line-matches")
 

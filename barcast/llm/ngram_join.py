@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.llm import setjoin
-from barcast.llm.components import connected_components
 from barcast.llm.storage import stored
 from barcast.llm.words import buffers, hash_shingles, hash_words, mix, slices
 from barcast.sources.tables import read_table
@@ -73,19 +72,9 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80,
         for k in range(ORDERS):
             pairs = pairs.where(F.arrays_overlap(f"a{k}", f"b{k}"))
         pairs = stored(pairs.select("a", "b"), "ngram-candidates")
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        full = stored(texts.join(wanted, "id", "left_semi").mapInArrow(
-            token_sets(tokens), f"id {id_type}, tokens array<long>"), "ngram-full")
-        return stored(setjoin.verified(pairs, full, percent), "ngram-links")
-
-    links = check(setjoin.leader_pairs(shared, percent))
-    found = connected_components(links)
-    marked = shared.join(found, "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
-    mixed = marked.groupBy("token").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high")).where("low < high")
-    marked = stored(marked.join(mixed.select("token"), "token", "left_semi").select("token", "id", "n", "rank", "component_id"), "ngram-open")
-    rest = check(setjoin.open_pairs(marked, marked, percent, "x.id < y.id AND x.component_id != y.component_id"))
-    found = connected_components(links.union(rest))
+        return setjoin.compared_in_full(pairs, texts, tokens, percent, "ngram")
 
+    found = setjoin.linked_groups(shared, check, percent, "ngram")
     groups = classes.join(found.withColumnRenamed("id", "first"), "first", "left").select(
         "n", "h1", "h2", F.coalesce("component_id", "first").alias("component_id"))
     return sets.select("id", "n", "h1", "h2").join(groups, ["n", "h1", "h2"], "left").select(
@@ -104,18 +93,6 @@ def other_order(tokens: np.ndarray, bounds: np.ndarray, lead: np.ndarray, k: int
     return setjoin.lists(values.astype(np.uint32).view(np.int32), np.append(0, np.cumsum(lead)))
 
 
-def token_sets(tokens: setjoin.Tokens):
-    """Map ``(id, text)`` batches to ``(id, distinct tokens)``."""
-    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        flat = np.zeros(setjoin.BUCKETS, np.int64)
-        for batch in batches:
-            for start, stop in slices(batch.column("text")):
-                found, bounds = setjoin.rare_first(*tokens(batch.column("text").slice(start, stop - start)), flat, stop - start)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").slice(start, stop - start), setjoin.lists(found.view(np.int64), bounds)], ["id", "tokens"])
-    return convert
-
-
 def one_per_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """The documents without near duplicates: each group keeps its smallest ``doc_id``, all columns unchanged."""
     groups = near_duplicate_groups(docs, width, percent).where("doc_id != component_id").select("doc_id")

@@ -20,10 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barcast.llm.components import connected_components
 from barcast.llm.storage import stored
 from barcast.llm.words import mix, slices
 
 BUCKETS = 1 << 16
+MARKS = 1 << 24
 
 Tokens = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
@@ -85,18 +87,21 @@ def lists(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(values))
 
 
-def shared_tokens(sets: DataFrame, job: str) -> DataFrame:
+def shared_tokens(sets: DataFrame, job: str, ordered: bool = True) -> DataFrame:
     """Rows ``(token, id, n, rank)`` of prefix tokens that two or more sets expose, with two leaders each.
 
-    ``sets`` holds ``id``, size ``n`` and the prefix ``heads``, one row per different set.
+    ``sets`` holds ``id``, size ``n`` and the prefix ``heads``, one row per
+    different set. Unless the heads are ``ordered``, their rank says nothing and is 0.
     """
     same = Window.partitionBy("token")
     rows = sets.select("id", "n", F.posexplode("heads").alias("rank", "token"))
+    if not ordered:
+        rows = rows.withColumn("rank", F.lit(0))
     return stored(
         rows.withColumns({
             "holders": F.count("*").over(same),
-            "leader": F.min(F.struct("id", "n")).over(same),
-            "other": F.min(F.struct(F.xxhash64("id").alias("h"), "id", "n")).over(same),
+            "leader": F.min(F.struct("id", "n", "rank")).over(same),
+            "other": F.min(F.struct(F.xxhash64("id").alias("h"), "id", "n", "rank")).over(same),
         }).where("holders > 1").drop("holders"), job)
 
 
@@ -104,11 +109,17 @@ def sizes_fit(a: str, b: str, percent: int) -> str:
     return f"100 * least({a}, {b}) >= {percent} * greatest({a}, {b})"
 
 
+def suffice(x: str, y: str, percent: int) -> str:
+    """Whether the tokens from a shared one on can still make up the overlap that two sets need."""
+    return f"least({x}n - {x}rank, {y}n - {y}rank) * {100 + percent} >= {percent} * ({x}n + {y}n)"
+
+
 def leader_pairs(shared: DataFrame, percent: int) -> DataFrame:
     """Distinct pairs ``(a, b)``, a before b, of each set with the leaders of its token lists."""
     pairs = None
     for lead in ("leader", "other"):
-        some = shared.where(f"id != {lead}.id AND {sizes_fit('n', lead + '.n', percent)}").select(
+        some = shared.where(
+            f"id != {lead}.id AND {sizes_fit('n', lead + '.n', percent)} AND {suffice('', lead + '.', percent)}").select(
             F.least("id", f"{lead}.id").alias("a"), F.greatest("id", f"{lead}.id").alias("b"))
         pairs = some if pairs is None else pairs.union(some)
     return pairs.distinct()
@@ -120,12 +131,30 @@ def open_pairs(left: DataFrame, right: DataFrame, percent: int, also: str) -> Da
     The sets' sizes must fit, and the tokens that follow the shared one must
     suffice for the overlap. ``also`` is a further condition on ``x`` and ``y``.
     """
-    fits = F.expr(f"""{sizes_fit('x.n', 'y.n', percent)} AND {also}
-        AND least(x.n - x.rank, y.n - y.rank) * {100 + percent} >= {percent} * (x.n + y.n)""")
+    fits = F.expr(f"{sizes_fit('x.n', 'y.n', percent)} AND {suffice('x.', 'y.', percent)} AND {also}")
     return left.alias("x").join(right.alias("y"), (F.col("x.token") == F.col("y.token")) & fits).select(
         F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
 
 
+def mark(bits: DataFrame) -> np.ndarray:
+    """A bitmap of ``MARKS`` bits from a one-column table of bit numbers.
+
+    It lets a scan pick out the few texts it needs without a shuffle of all
+    texts. Its size is fixed; the fuller it gets, the more texts pass that no
+    pair asks for, which the next join drops.
+    """
+    bit = F.col(bits.columns[0])
+    words = bits.groupBy((F.shiftright(bit, 5)).alias("word")).agg(
+        F.bit_or(F.expr(f"shiftleft(1L, int({bits.columns[0]} & 31))")).alias("bits")).toPandas()
+    out = np.zeros(MARKS >> 5, np.uint32)
+    out[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).astype(np.uint32)
+    return out
+
+
+def marked(bitmap: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    return (bitmap[bits >> 5] >> (bits & 31).astype(np.uint32) & np.uint32(1)).astype(bool)
+
+
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs whose full token sets ``(id, tokens)`` reach the similarity."""
     return (pairs.join(sets.select(F.col("id").alias("a"), F.col("tokens").alias("of_a")), "a")
@@ -133,3 +162,38 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .withColumn("common", F.size(F.array_intersect("of_a", "of_b")))
             .where(F.expr(f"common * {100 + percent} >= {percent} * (size(of_a) + size(of_b))"))
             .select("a", "b"))
+
+
+def compared_in_full(pairs: DataFrame, texts: DataFrame, tokens: Tokens, percent: int, job: str) -> DataFrame:
+    """The pairs of texts ``(id, text)`` whose full token sets reach the similarity."""
+    context = texts.sparkSession.sparkContext
+    bit = F.pmod(F.xxhash64("id"), F.lit(MARKS))
+    wanted = context.broadcast(mark(pairs.select(F.explode(F.array("a", "b")).alias("id")).select(bit.alias("bit"))))
+
+    def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        flat = np.zeros(BUCKETS, np.int64)
+        for batch in batches:
+            batch = batch.filter(pa.array(marked(wanted.value, batch.column("bit").to_numpy())))
+            for start, stop in slices(batch.column("text")):
+                found, bounds = rare_first(*tokens(batch.column("text").slice(start, stop - start)), flat, stop - start)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("id").slice(start, stop - start), lists(found.view(np.int64), bounds)], ["id", "tokens"])
+
+    id_type = texts.schema["id"].dataType.simpleString()
+    full = stored(texts.withColumn("bit", bit).mapInArrow(full_sets, f"id {id_type}, tokens array<long>"), f"{job}-full")
+    return stored(verified(pairs, full, percent), f"{job}-links")
+
+
+def linked_groups(shared: DataFrame, check: Callable[[DataFrame], DataFrame], percent: int, job: str) -> DataFrame:
+    """Components ``(id, component_id)`` of all pairs that share a token and pass ``check``.
+
+    Pairs with the leaders come first; then only sets that are still in
+    different components are paired up.
+    """
+    links = check(leader_pairs(shared, percent))
+    found = connected_components(links)
+    now = shared.join(found, "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
+    mixed = now.groupBy("token").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high")).where("low < high")
+    now = stored(now.join(mixed.select("token"), "token", "left_semi").select("token", "id", "n", "rank", "component_id"), f"{job}-open")
+    rest = check(open_pairs(now, now, percent, "x.id < y.id AND x.component_id != y.component_id"))
+    return connected_components(links.union(rest))
