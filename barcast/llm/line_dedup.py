@@ -84,20 +84,23 @@ def repeated_lines(docs: DataFrame, width: int = 5, percent: int = 80,
     def later_matches(pairs: DataFrame) -> DataFrame:
         """The later line of each pair that is similar in full."""
         pairs = stored(pairs, "line-candidates")
-        spot = F.pmod(F.xxhash64("at.doc"), F.lit(setjoin.MARKS)) + F.col("at.line") * LINE_STEP
-        wanted = docs.sparkSession.sparkContext.broadcast(setjoin.mark(pairs.select(F.explode(F.array("a", "b")).alias("at")).select(
-            F.pmod(spot, F.lit(setjoin.MARKS)).alias("bit"))))
+        context = docs.sparkSession.sparkContext
+        doc = F.pmod(F.xxhash64("at.doc"), F.lit(setjoin.MARKS))
+        spots = pairs.select(F.explode(F.array("a", "b")).alias("at")).select(
+            doc.alias("doc"), F.pmod(doc + F.col("at.line") * LINE_STEP, F.lit(setjoin.MARKS)).alias("line"))
+        wanted_docs, wanted_lines = (context.broadcast(setjoin.mark(spots.select(c))) for c in ("doc", "line"))
 
         def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             flat = np.zeros(setjoin.BUCKETS, np.int64)
             for batch in batches:
+                batch = batch.filter(pa.array(setjoin.marked(wanted_docs.value, batch.column("bit").to_numpy())))
                 for start, stop in slices(batch.column("text")):
                     found, bounds, rows, numbers = line_sets(batch.column("text").slice(start, stop - start), flat)
                     spots = batch.column("bit").to_numpy()[start:stop][rows] + numbers * LINE_STEP
                     table = pa.RecordBatch.from_arrays(
                         [batch.column("id").slice(start, stop - start).take(pa.array(rows)), pa.array(numbers.astype(np.int32)),
                          setjoin.lists(found.view(np.int64), bounds)], ["doc", "line", "tokens"])
-                    yield table.filter(pa.array(setjoin.marked(wanted.value, spots % setjoin.MARKS)))
+                    yield table.filter(pa.array(setjoin.marked(wanted_lines.value, spots % setjoin.MARKS)))
 
         full = texts.withColumn("bit", F.pmod(F.xxhash64("id"), F.lit(setjoin.MARKS))).mapInArrow(
             full_sets, f"doc {id_type}, line int, tokens array<long>")
