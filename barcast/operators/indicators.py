@@ -110,11 +110,12 @@ def roc(df: DataFrame, n=ROC_PERIOD, price="close", keys=("instrument_id",), tim
     return df.withColumn(f"ROC{n}", F.when(F.col("t") >= n, 100 * (ratio - 1)))
 
 
-def cci(df: DataFrame, n=CCI_PERIOD, keys=("instrument_id",), time="date") -> DataFrame:
+def cci(df: DataFrame, n=CCI_PERIOD, keys=("instrument_id",), time="date", flat: float = 0.0) -> DataFrame:
     """CCI<n> = (p_t - m) / (0.015 d) over the typical price p of the last n bars.
 
     m is the mean of p over the window and d the mean absolute deviation
     from m; the n window values are taken with lags, so all stays in the JVM.
+    The index is NULL where d is not above ``flat``.
     """
     p = (F.col("high") + F.col("low") + F.col("close")) / 3
     out = df.withColumn("_p", p)
@@ -125,7 +126,7 @@ def cci(df: DataFrame, n=CCI_PERIOD, keys=("instrument_id",), time="date") -> Da
     )
     d = sum(F.abs(F.col(f"_p{i}") - F.col("_m")) for i in range(n)) / n
     out = out.withColumn("_d", d)
-    value = F.when((F.col("t") >= n - 1) & (F.col("_d") != 0), (F.col("_p") - F.col("_m")) / (0.015 * F.col("_d")))
+    value = F.when((F.col("t") >= n - 1) & (F.col("_d") > flat), (F.col("_p") - F.col("_m")) / (0.015 * F.col("_d")))
     return out.withColumn(f"CCI{n}", value).drop("_p", "_m", "_d", *[f"_p{i}" for i in range(n)])
 
 
