@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from barcast.llm import setjoin
-from barcast.llm.storage import stored
+from barcast.llm.storage import discard, stored
 from barcast.llm.words import buffers, hash_shingles, hash_words, slices
 from barcast.sources.tables import read_table
 
@@ -105,7 +105,10 @@ def repeated_lines(docs: DataFrame, width: int = 5, percent: int = 80,
         full = texts.withColumn("bit", F.pmod(F.xxhash64("id"), F.lit(setjoin.MARKS))).mapInArrow(
             full_sets, f"doc {id_type}, line int, tokens array<long>")
         full = stored(full.select(F.struct("doc", "line").alias("id"), "tokens"), "line-full")
-        return stored(setjoin.verified(pairs, full, percent).select(F.col("b").alias("id")).distinct(), "line-matches")
+        matches = stored(setjoin.verified(pairs, full, percent).select(F.col("b").alias("id")).distinct(), "line-matches")
+        discard(full)
+        discard(pairs)
+        return matches
 
     gone = later_matches(setjoin.leader_pairs(shared, percent))
     still = shared.join(gone, "id", "left_anti").select("token", "id", "n", "rank")

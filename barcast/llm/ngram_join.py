@@ -1,8 +1,8 @@
 """Near-duplicate documents by an exact Jaccard join of word n-gram sets.
 
 Candidates must pass the prefix filter under several unrelated token orders:
-two similar sets share a leading token in every order, while chance
-candidates of one order rarely survive the next. The first order, rarest
+two similar sets share most of their leading tokens in every order, while
+chance candidates of one order rarely survive the next. The first order, rarest
 n-gram first, generates the candidates; the others are checked on them before
 the full sets are compared.
 """
@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.llm import setjoin
@@ -66,11 +66,12 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80,
 
     def check(pairs: DataFrame) -> DataFrame:
         """Pairs that pass the other orders' prefix filters and then the full comparison."""
-        cut = sets.select("id", *[f"order{k}" for k in range(ORDERS)])
+        orders = [f"order{k}" for k in range(ORDERS)]
+        cut = sets.select("id", "n", *orders, *[F.array_max(x).alias(f"{x}_end") for x in orders])
         for side in ("a", "b"):
-            pairs = pairs.join(cut.select(F.col("id").alias(side), *[F.col(f"order{k}").alias(f"{side}{k}") for k in range(ORDERS)]), side)
-        for k in range(ORDERS):
-            pairs = pairs.where(F.arrays_overlap(f"a{k}", f"b{k}"))
+            pairs = pairs.join(cut.select(*[F.col(c).alias(side if c == "id" else f"{side}_{c}") for c in cut.columns]), side)
+        for order in orders:
+            pairs = pairs.where(prefixes_agree(order, percent))
         pairs = stored(pairs.select("a", "b"), "ngram-candidates")
         return setjoin.compared_in_full(pairs, texts, tokens, percent, "ngram")
 
@@ -82,15 +83,28 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80,
         F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id"))
 
 
+def prefixes_agree(order: str, percent: int) -> Column:
+    """Whether sets ``a`` and ``b`` can be similar, given their leading tokens in one order.
+
+    Up to the point where the shorter prefix ends, both sets are fully known.
+    The tokens that only one of them has there must not outnumber those that
+    two similar sets of these sizes may differ by.
+    """
+    end = F.least(f"a_{order}_end", f"b_{order}_end")
+    alone = [F.size(F.filter(F.array_except(f"{x}_{order}", f"{y}_{order}"), lambda token: token <= end)) for x, y in ("ab", "ba")]
+    may_differ = F.expr(f"a_n + b_n - 2 * ceil({percent} * (a_n + b_n) / {100 + percent})")
+    return alone[0] + alone[1] <= may_differ
+
+
 def other_order(tokens: np.ndarray, bounds: np.ndarray, lead: np.ndarray, k: int) -> pa.ListArray:
-    """The leading tokens of each set in the ``k``-th hashed order, cut to 32 bits.
+    """The leading tokens of each set in the ``k``-th hashed order, cut to 31 bits.
 
-    Cutting can only add chance overlaps, which the full comparison removes.
+    Cutting can only make sets look more alike, which the full comparison corrects.
     """
-    keys = mix(tokens ^ mix(np.array([k + 11], np.uint64))[0]) >> np.uint64(32)
+    keys = mix(tokens ^ mix(np.array([k + 11], np.uint64))[0]) >> np.uint64(33)
     parts = [np.partition(keys[a:b], n - 1)[:n] for a, b, n in zip(bounds[:-1], bounds[1:], lead) if n]
     values = np.concatenate(parts) if parts else np.empty(0, np.uint64)
-    return setjoin.lists(values.astype(np.uint32).view(np.int32), np.append(0, np.cumsum(lead)))
+    return setjoin.lists(values.astype(np.int32), np.append(0, np.cumsum(lead)))
 
 
 def one_per_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:

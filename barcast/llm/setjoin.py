@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barcast.llm.components import connected_components
-from barcast.llm.storage import stored
+from barcast.llm.storage import discard, stored
 from barcast.llm.words import mix, slices
 
 BUCKETS = 1 << 16
@@ -181,7 +181,9 @@ def compared_in_full(pairs: DataFrame, texts: DataFrame, tokens: Tokens, percent
 
     id_type = texts.schema["id"].dataType.simpleString()
     full = stored(texts.withColumn("bit", bit).mapInArrow(full_sets, f"id {id_type}, tokens array<long>"), f"{job}-full")
-    return stored(verified(pairs, full, percent), f"{job}-links")
+    links = stored(verified(pairs, full, percent), f"{job}-links")
+    discard(full)
+    return links
 
 
 def linked_groups(shared: DataFrame, check: Callable[[DataFrame], DataFrame], percent: int, job: str) -> DataFrame:

@@ -8,10 +8,13 @@ them at the end of the write instead of at some later garbage collection.
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame
 
 from barcast.sources.storage import run_dir
 
+FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -25,4 +28,13 @@ def stored(df: DataFrame, job: str) -> DataFrame:
         df.write.parquet(path)
     finally:
         spark.conf.set(CLEAN_UP, before)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    FOLDERS[table] = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Delete a table that ``stored`` wrote and that no later step reads."""
+    context = table.sparkSession.sparkContext
+    folder = context._jvm.org.apache.hadoop.fs.Path(FOLDERS.pop(table))
+    folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
