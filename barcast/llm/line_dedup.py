@@ -115,9 +115,12 @@ def repeated_lines(docs: DataFrame, width: int = 5, percent: int = 80,
     rest = later_matches(setjoin.open_pairs(shared.select("token", "id", "n", "rank"), still, percent, "x.id < y.id"))
     gone = gone.union(rest).withColumn("gone", F.lit(True))
     classes = sets.select("n", "h1", "h2", "id").join(gone, "id", "left")
-    return (lines.select("doc", "line", "n", "h1", "h2").join(classes, ["n", "h1", "h2"])
-            .where("gone OR struct(doc, line) != id")
-            .groupBy(F.col("doc").alias("id")).agg(F.collect_set("line").alias("cut")))
+    cuts = stored(lines.select("doc", "line", "n", "h1", "h2").join(classes, ["n", "h1", "h2"])
+                  .where("gone OR struct(doc, line) != id")
+                  .groupBy(F.col("doc").alias("id")).agg(F.collect_set("line").alias("cut")), "line-cuts")
+    for table in (lines, sets, shared):
+        discard(table)
+    return cuts
 
 
 @F.pandas_udf(StringType())

@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from barcast.llm.components import connected_components
 from barcast.llm.storage import discard, stored
@@ -52,10 +53,23 @@ def count_buckets(texts: DataFrame, tokens: Tokens) -> np.ndarray:
 
 
 def rare_first(tokens: np.ndarray, rows: np.ndarray, counts: np.ndarray, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each row's distinct tokens, rarest first; returns the tokens and each row's bounds."""
-    common = np.minimum(counts[(tokens >> np.uint64(48)).astype(np.int64)], (1 << 40) - 1).astype(np.uint64)
-    order = np.lexsort((tokens, (rows.astype(np.uint64) << np.uint64(40)) | common))
-    tokens, rows = tokens[order], rows[order]
+    """Each row's distinct tokens, rarest first; returns the tokens and each row's bounds.
+
+    A token's place in the order is its bucket's rank followed by its other
+    bits. Row and place are sorted as one number; where that cuts off bits
+    that matter, the slower sort by both decides.
+    """
+    rank = np.empty(BUCKETS, np.uint64)
+    rank[np.argsort(counts, kind="stable")] = np.arange(BUCKETS, dtype=np.uint64)
+    place = (rank[tokens >> np.uint64(48)] << np.uint64(48)) | (tokens & np.uint64((1 << 48) - 1))
+    bits = max(1, n_rows.bit_length())
+    joint = (rows.astype(np.uint64) << np.uint64(64 - bits)) | (place >> np.uint64(bits))
+    order = np.argsort(joint)
+    joint, sorted_tokens = joint[order], tokens[order]
+    if np.any((joint[1:] == joint[:-1]) & (sorted_tokens[1:] != sorted_tokens[:-1])):
+        order = np.lexsort((place, rows))
+        sorted_tokens = tokens[order]
+    tokens, rows = sorted_tokens, rows[order]
     new = np.ones(len(tokens), bool)
     new[1:] = (tokens[1:] != tokens[:-1]) | (rows[1:] != rows[:-1])
     tokens, rows = tokens[new], rows[new]
@@ -91,18 +105,23 @@ def shared_tokens(sets: DataFrame, job: str, ordered: bool = True) -> DataFrame:
     """Rows ``(token, id, n, rank)`` of prefix tokens that two or more sets expose, with two leaders each.
 
     ``sets`` holds ``id``, size ``n`` and the prefix ``heads``, one row per
-    different set. Unless the heads are ``ordered``, their rank says nothing and is 0.
+    different set. Unless the heads are ``ordered``, their rank says nothing and is 0. Most tokens have one holder, so rows are shuffled in a flat,
+    short form, and leaders are sought only for the tokens that are shared.
     """
     same = Window.partitionBy("token")
-    rows = sets.select("id", "n", F.posexplode("heads").alias("rank", "token"))
-    if not ordered:
-        rows = rows.withColumn("rank", F.lit(0))
+    id_type = sets.schema["id"].dataType
+    nested = isinstance(id_type, StructType)
+    parts = id_type.names if nested else ["id"]
+    rows = sets.select("id.*" if nested else "id", "n", F.posexplode("heads").alias("rank", "token")).select(
+        *parts, "token", F.expr("shiftleft(bigint(n), 32)" + " + rank" * ordered).alias("n_rank"))
+    shared = rows.withColumn("holders", F.count("*").over(same)).where("holders > 1").select(
+        "token", (F.struct(*parts) if nested else F.col("id")).alias("id"),
+        F.expr("shiftright(n_rank, 32)").alias("n"), F.expr("int(n_rank & 2147483647)").alias("rank"))
     return stored(
-        rows.withColumns({
-            "holders": F.count("*").over(same),
+        shared.withColumns({
             "leader": F.min(F.struct("id", "n", "rank")).over(same),
             "other": F.min(F.struct(F.xxhash64("id").alias("h"), "id", "n", "rank")).over(same),
-        }).where("holders > 1").drop("holders"), job)
+        }), job)
 
 
 def sizes_fit(a: str, b: str, percent: int) -> str:
