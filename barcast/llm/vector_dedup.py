@@ -1,18 +1,19 @@
 """Near-duplicate vectors by spherical-cap filters.
 
 Filter directions come from a random product code: a direction is a pair of
-code words, one per half of the (rotated) space. A vector belongs to every
-filter whose direction it comes close enough to; because of the product
-structure these are listed without looking at all directions (Becker, Ducas,
-Gama and Laarhoven 2016). Similar vectors almost surely share a filter, so
-only vectors within a filter are compared, in double precision.
+code words, one per half of the (rotated) space. A vector belongs to a fixed
+number of filters, those whose directions are nearest to it; because of the
+product structure these are listed without looking at all directions (Becker,
+Ducas, Gama and Laarhoven 2016). A larger table has more filters, and each
+vector then joins more of them, so that similar vectors share one with the
+same chance at every size. Only vectors within a filter are compared, in
+double precision.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
-from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,9 @@ from barcast.sources.tables import read_table
 
 BLOCK = 1024
 PER_FILTER = 64
+TRIAL_PAIRS = 10_000
+#: Shorter vectors are placed in a space of this size, where filters have no ties.
+LEAST_DIMS = 16
 
 
 @lru_cache(maxsize=8)
@@ -36,22 +40,49 @@ def code(dims: int, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return turn, *[h / np.maximum(np.linalg.norm(h, axis=1, keepdims=True), 1e-300) / np.sqrt(2) for h in halves]
 
 
-def caps(vectors: np.ndarray, words: int, expected: float) -> list[np.ndarray]:
-    """Filters that each unit vector exceeds, about ``expected`` of ``words`` squared, and always its nearest one."""
-    dims = vectors.shape[1]
+def nearest_filters(vectors: np.ndarray, words: int, n: int) -> np.ndarray:
+    """The ``n`` nearest of the ``words`` squared filters of each unit vector, nearest first."""
+    dims = max(LEAST_DIMS, vectors.shape[1])
     turn, left, right = code(dims, words)
-    least = NormalDist().inv_cdf(1 - min(0.5, expected / words**2)) / np.sqrt(dims)
-    turned = vectors @ turn
-    first, second = turned[:, :dims - dims // 2] @ left.T, turned[:, dims - dims // 2:] @ right.T
-    order = np.argsort(second, axis=1)
-    out = []
-    for a, b, by in zip(first, second, order):
-        need = min(least, a.max() + b[by[-1]])
-        reach = words - np.searchsorted(b[by], need - a)
-        rows = np.repeat(np.arange(words), reach)
-        inside = np.arange(len(rows)) - np.repeat(np.cumsum(reach) - reach, reach)
-        out.append(np.append(rows * words + by[words - 1 - inside], a.argmax() * words + by[-1]))
-    return [np.unique(x) for x in out]
+    # The n nearest pairs of words only hold the i-th and j-th nearest words of their halves if i * j <= n.
+    i, j = (np.concatenate(x) for x in zip(*(
+        (np.full(min(words, n // k), k - 1), np.arange(min(words, n // k))) for k in range(1, min(words, n) + 1))))
+    out = [np.empty((0, n), np.int64)]
+    step = max(1, (1 << 22) // max(words, len(i)))
+    for at in range(0, len(vectors), step):
+        turned = vectors[at:at + step] @ turn[:vectors.shape[1]]
+        first, second = turned[:, :dims - dims // 2] @ left.T, turned[:, dims - dims // 2:] @ right.T
+        a, b = (np.argsort(-x, axis=1)[:, :n] for x in (first, second))
+        near = np.take_along_axis(first, a, 1)[:, i] + np.take_along_axis(second, b, 1)[:, j]
+        best = np.argsort(-near, axis=1)[:, :n]
+        out.append(np.take_along_axis(a, i[best], 1) * words + np.take_along_axis(b, j[best], 1))
+    return np.concatenate(out)
+
+
+@lru_cache(maxsize=64)
+def filters_needed(dims: int, words: int, similarity: float, recall: float) -> int:
+    """How many of its nearest filters each vector must join for a pair to meet with a chance of ``recall``.
+
+    Measured on random pairs that are just similar enough. The filters are
+    random as well, so the chance is the same for any such pair.
+    """
+    rnd = np.random.default_rng(dims)
+    x, y = rnd.standard_normal((2, TRIAL_PAIRS, dims))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    y -= (x * y).sum(axis=1, keepdims=True) * x
+    y *= np.sqrt(max(0, 1 - similarity**2)) / np.maximum(np.linalg.norm(y, axis=1, keepdims=True), 1e-300)
+    y += similarity * x
+    y /= np.linalg.norm(y, axis=1, keepdims=True)
+    n, pair = 8, np.arange(TRIAL_PAIRS)[:, None] * words**2
+    while True:
+        n = min(2 * n, words**2)
+        of_x, of_y = ((nearest_filters(v, words, n) + pair).ravel() for v in (x, y))
+        _, at_x, at_y = np.intersect1d(of_x, of_y, assume_unique=True, return_indices=True)
+        needed = np.full(TRIAL_PAIRS, words**2)
+        np.minimum.at(needed, at_x // n, np.maximum(at_x % n, at_y % n) + 1)
+        enough = int(np.sort(needed)[int(np.ceil(recall * TRIAL_PAIRS)) - 1])
+        if enough <= n:
+            return enough
 
 
 def linked_in_block(unit: np.ndarray, ids: np.ndarray, copies: np.ndarray, chunk: np.ndarray, filters: list[np.ndarray],
@@ -82,7 +113,7 @@ def linked_in_block(unit: np.ndarray, ids: np.ndarray, copies: np.ndarray, chunk
     return ids[counts > 0], counts[counts > 0], ids[root != np.arange(len(some))], ids[root[root != np.arange(len(some))]]
 
 
-def near_duplicate_vectors(vectors: DataFrame, similarity: float = 0.93, caps_each: float = 24) -> DataFrame:
+def near_duplicate_vectors(vectors: DataFrame, similarity: float = 0.93, recall: float = 0.999) -> DataFrame:
     """Link vectors ``(vec_id, embedding, label)`` of equal label whose cosine is at least ``similarity``.
 
     Returns ``vec_id, n_links, component_id, kept``: how many other vectors it
@@ -90,8 +121,8 @@ def near_duplicate_vectors(vectors: DataFrame, similarity: float = 0.93, caps_ea
     that is its own. Vectors with a null label and vectors that are null,
     empty, zero or hold null or non-finite components have no links; neither do
     vectors of different lengths. Equal vectors are compared as one. Every
-    link reported is exact; ``caps_each`` sets how many filters a vector joins
-    and so how surely a pair meets. An empty table gives an empty result.
+    link reported is exact; ``recall`` is the chance that a pair just similar
+    enough is compared, whatever the table's size. An empty table gives an empty result.
     """
     rows = vectors.select("vec_id", "label", F.col("embedding").cast("array<double>").alias("v"))
     sound = rows.where("label IS NOT NULL AND vec_id IS NOT NULL AND forall(v, x -> x IS NOT NULL AND abs(x) < double('Infinity')) AND exists(v, x -> x != 0)")
@@ -104,7 +135,8 @@ def near_duplicate_vectors(vectors: DataFrame, similarity: float = 0.93, caps_ea
             lists = [None] * len(unit)
             for dims in {len(x) for x in unit}:
                 which = [i for i, x in enumerate(unit) if len(x) == dims]
-                for i, found in zip(which, caps(np.array([unit[i] for i in which]), words, caps_each)):
+                each = filters_needed(dims, words, similarity, recall)
+                for i, found in zip(which, nearest_filters(np.array([unit[i] for i in which]), words, each)):
                     lists[i] = found
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(lists, pa.list_(pa.int64()))], [*batch.schema.names, "caps"])
 

@@ -48,5 +48,28 @@ def test_equals_brute_force(spark, monkeypatch):
     assert sum(got[i][1:] == want[i][1:] for i in want) >= 0.99 * len(want)
 
 
+def test_isolated_pairs_in_a_large_table(spark, monkeypatch):
+    """Made-up pairs just over the similarity, with as many filters as 75 million vectors get."""
+    pairs, dims, cosine = 1500, 64, 0.9301
+    monkeypatch.setattr(vector_dedup, "PER_FILTER", 64 * 2 * pairs / 75e6)
+    rnd = np.random.default_rng(8)
+    x, y = (np.linalg.qr(rnd.standard_normal((pairs, dims, 2)))[0]).transpose(2, 0, 1)
+    y = cosine * x + np.sqrt(1 - cosine**2) * y
+    table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(np.concatenate([x, y]))],
+                                  "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in near_duplicate_vectors(table).collect()}
+    assert sum(got[pairs + i] == (1, i) for i in range(pairs)) >= 0.995 * pairs
+
+
+def test_short_vectors(spark):
+    """Made-up vectors of one to three numbers."""
+    rnd = np.random.default_rng(9)
+    rows = [(i, rnd.standard_normal(1 + i % 3).tolist(), 0) for i in range(240)]
+    got = {r.vec_id: (r.n_links, r.component_id, r.kept)
+           for r in near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    want = brute_force(rows, 0.93)
+    assert sum(n for n, *_ in got.values()) >= 0.99 * sum(n for n, *_ in want.values())
+
+
 def test_empty_table(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).collect() == []
