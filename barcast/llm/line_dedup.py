@@ -87,7 +87,7 @@ def repeated_lines(docs: DataFrame, width: int = 5, percent: int = 80,
         context = docs.sparkSession.sparkContext
         doc = F.pmod(F.xxhash64("at.doc"), F.lit(setjoin.MARKS))
         spots = pairs.select(F.explode(F.array("a", "b")).alias("at")).select(
-            doc.alias("doc"), F.pmod(doc + F.col("at.line") * LINE_STEP, F.lit(setjoin.MARKS)).alias("line"))
+            doc.alias("doc"), F.pmod(doc + F.col("at.line").cast("long") * LINE_STEP, F.lit(setjoin.MARKS)).alias("line"))
         wanted_docs, wanted_lines = (context.broadcast(setjoin.mark(spots.select(c))) for c in ("doc", "line"))
 
         def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

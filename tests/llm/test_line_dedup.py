@@ -44,6 +44,15 @@ def test_equals_brute_force(spark):
     assert sum(n for _, n in got.values()) > 50
 
 
+def test_similar_lines_far_into_a_document(spark):
+    """Made-up lines after 60,000 blank ones; the second differs in its last word."""
+    words = [f"t{k}" for k in range(60)]
+    first, second = " ".join(words), " ".join(words[:-1] + ["other"])
+    docs = spark.createDataFrame([(1, "\n" * 60_000 + first + "\n" + second)], "doc_id long, text string")
+    row = remove_repeated_lines(docs, removed_col="removed").first()
+    assert (row.text, row.removed) == ("\n" * 60_000 + first, 1)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert remove_repeated_lines(docs).collect() == []
