@@ -1,10 +1,10 @@
 """Removal of repeated lines by an exact set-similarity join.
 
-A line's tokens are its runs of ``width`` words. They are ordered by rarity
-over the whole corpus; lines that may be similar share one of their rarest
-tokens (prefix filter) and have fitting sizes (length filter) and enough
-tokens left after the shared one (positional filter). What passes is compared
-in full.
+A line's tokens are its runs of ``width`` words; a shorter line is one token as
+a whole. Tokens are ordered by rarity over the whole corpus; lines that may be
+similar share one of their rarest tokens (prefix filter) and have fitting sizes
+(length filter) and enough tokens left after the shared one (positional
+filter). What passes is compared in full.
 """
 
 from __future__ import annotations
@@ -44,22 +44,23 @@ def repeated_lines(docs: DataFrame, width: int = 5, percent: int = 80,
 
     Lines are ordered by document id and position. A line is repeated if any
     earlier line's token set has a Jaccard similarity of ``percent`` or more
-    with its own. Lines of fewer than ``width`` words have no tokens and are
-    never repeated; neither are lines of a document without an id or text.
+    with its own. Lines of fewer than ``width`` words only match lines of the
+    same words. Lines without words are never repeated; neither are lines of a
+    document without an id or text.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL")
     id_type = texts.schema["id"].dataType.simpleString()
 
     def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = buffers(column)
-        return hash_shingles(*hash_words(data, cut_lines(data, offsets)[0]), width, whole_if_short=False)
+        return hash_shingles(*hash_words(data, cut_lines(data, offsets)[0]), width, whole_if_short=True)
 
     counts = docs.sparkSession.sparkContext.broadcast(setjoin.count_buckets(texts.select("text"), tokens))
 
     def line_sets(column: pa.Array, common: np.ndarray):
         data, offsets = buffers(column)
         cuts, rows, numbers = cut_lines(data, offsets)
-        found, bounds = setjoin.rare_first(*hash_shingles(*hash_words(data, cuts), width, False), common, len(rows))
+        found, bounds = setjoin.rare_first(*hash_shingles(*hash_words(data, cuts), width, True), common, len(rows))
         return found, bounds, rows, numbers
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

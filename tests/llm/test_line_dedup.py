@@ -15,7 +15,7 @@ def brute_force(rows, width, percent):
         kept, lines = [], text.split("\n")
         for line in lines:
             words = line.lower().split()
-            own = {tuple(words[i:i + width]) for i in range(len(words) - width + 1)}
+            own = {tuple(words[i:i + width]) for i in range(max(1, len(words) - width + 1))} if words else set()
             if not own or not any(100 * len(own & x) >= percent * len(own | x) for x in seen):
                 kept.append(line)
             if own:
@@ -28,7 +28,7 @@ def test_equals_brute_force(spark):
     """Made-up lines: exact and edited repeats, short lines, blank lines, one long line."""
     rnd = random.Random(3)
     vocabulary = [f"t{k}" for k in range(200)]
-    pool = [" ".join(rnd.choice(vocabulary) for _ in range(rnd.choice([2, 4, 5, 8, 40, 60]))) for _ in range(40)]
+    pool = [" ".join(rnd.choice(vocabulary) for _ in range(rnd.choice([1, 2, 4, 5, 8, 40, 60]))) for _ in range(40)]
     rows = [(900, None), (901, ""), (902, "\n\n"), (903, " ".join(vocabulary * 50))]
     for doc_id in range(80):
         lines = []
