@@ -19,6 +19,7 @@ from barcast.functions.columns import (
     all_present,
     lag_name,
 )
+from barcast.operators.ranges import ROWS_PER_RANGE, join_series, with_ranges
 
 
 def _order_cols(order_by: Sequence[str | Column]) -> list[Column]:
@@ -69,7 +70,7 @@ def add_lags_chunked(
         "_first", F.row_number().over(w) == 1)
     last = d.groupBy(*ck).agg(F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(time)).alias("_last"))
     prev = last.withColumn("_prev", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_chunk"))).drop("_last")
-    out = d.join(prev, ck, "left")
+    out = join_series(d, prev, ck)
     out = out.withColumns({
         lag_name(c, prefix): F.when(F.col("_first"), F.col("_prev")[c]).otherwise(F.col(lag_name(c, prefix)))
         for c in cols
@@ -77,6 +78,27 @@ def add_lags_chunked(
     return out.drop("_chunk", "_first", "_prev")
 
 
+def add_lags_ranged(
+    df: DataFrame, cols: Sequence[str], order_by: Sequence[str], keys: Sequence[str] = (), prefix: str = LAG_PREFIX,
+    rows_per_range: int = ROWS_PER_RANGE,
+) -> DataFrame:
+    """One-row lags of a long series in any ascending order (NULL first), computed in ranges of that order.
+
+    Equals ``add_lags(df, cols, order_by, keys)``. The first row of each range
+    takes its values from the last row of the range before it.
+    """
+    ranged = with_ranges(df, order_by, keys, rows_per_range)
+    return add_lags_chunked(ranged, cols, "_order", keys, F.col("_range"), prefix).drop("_order", "_range")
+
+
+def positions_ranged(
+    df: DataFrame, order_by: Sequence[str], keys: Sequence[str] = (), rows_per_range: int = ROWS_PER_RANGE
+) -> DataFrame:
+    """``positions_chunked`` for any ascending order (NULL first)."""
+    ranged = with_ranges(df, order_by, keys, rows_per_range)
+    return positions_chunked(ranged, "_order", keys, F.col("_range")).drop("_order", "_range")
+
+
 def positions_chunked(
     df: DataFrame, time: str, keys: Sequence[str] = (), chunk: Column | None = None
 ) -> DataFrame:
@@ -96,7 +118,7 @@ def positions_chunked(
         F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_before"),
         F.sum("_size").over(Window.partitionBy(*keys)).alias("_n"),
     )
-    out = d.join(sizes, ck, "left").withColumn("_pos", (F.col("_rn") + F.col("_before")).cast("long"))
+    out = join_series(d, sizes, ck).withColumn("_pos", (F.col("_rn") + F.col("_before")).cast("long"))
     return out.drop("_chunk", "_rn", "_before")
 
 
@@ -114,14 +136,18 @@ def lag_by_time(
 
 
 def lag_by_value(
-    bars: DataFrame, cols: Sequence[str], keys=("instrument_id",), value="close", tie="date"
+    bars: DataFrame, cols: Sequence[str], keys=("instrument_id",), value="close", tie="date", chunked: bool = False
 ) -> DataFrame:
     """Lags in order of ``value`` (NULL first, ties by ``tie``).
 
     Each bar receives the values of the next-cheaper bar. Ordering the lag
     window by the target leaks the target into the features; this variant
     exists to measure that leak, and time order is the sound choice.
+    ``chunked`` computes the lags in ranges of the value, for series too long
+    for one task.
     """
+    if chunked:
+        return add_lags_ranged(bars, cols, [value, tie], keys)
     return add_lags(bars, cols, [F.col(value).asc_nulls_first(), F.col(tie)], keys)
 
 
@@ -154,10 +180,10 @@ def supervised_frame(
 
     Lagging happens before the filter: dropping rows first would change
     which bar is "previous". The filter stays above the window in the plan.
-    ``chunked`` lags long series per day (see ``add_lags_chunked``).
+    ``chunked`` lags long series per day, or in ranges of the target if ``by_value``.
     """
     lagged = (
-        lag_by_value(bars, sources, keys, target, time)
+        lag_by_value(bars, sources, keys, target, time, chunked)
         if by_value
         else lag_by_time(bars, sources, keys, time, chunked)
     )
@@ -207,6 +233,7 @@ def features_and_label(df: DataFrame, features: Sequence[str], target: str = "cl
 __all__ = [
     "KEEP_LIST",
     "add_lags",
+    "add_lags_ranged",
     "assemble",
     "drop_columns",
     "drop_incomplete",

@@ -14,7 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barcast.operators.frame import positions_chunked, series_window
+from barcast.operators.frame import positions_chunked, positions_ranged, series_window
+from barcast.operators.ranges import join_series
 
 
 def _floor_frac(n: Column, tenths: int) -> Column:
@@ -34,9 +35,10 @@ def _label(position: Column, cuts: Sequence[tuple[Column, str]], last: str) -> C
 
 
 def _position_and_count(df: DataFrame, order_by, keys, chunked: bool = False):
+    if chunked and len(order_by) == 1:
+        return positions_chunked(df, order_by[0], keys)
     if chunked:
-        (time,) = order_by
-        return positions_chunked(df, time, keys)
+        return positions_ranged(df, order_by, keys)
     pos = F.row_number().over(series_window(keys, order_by)).cast("long")
     n = F.count(F.lit(1)).over(Window.partitionBy(*keys))
     return df.withColumn("_pos", pos).withColumn("_n", n)
@@ -47,8 +49,9 @@ def split_ordered(
 ) -> DataFrame:
     """First floor(0.8 n) rows of each series are 'train', the rest 'test'.
 
-    ``chunked`` numbers rows per day plus earlier days' counts, for series
-    too long for one task.
+    ``chunked`` is for series too long for one task: it numbers rows per day (one
+    time column) or per range of the order (several columns), and adds the
+    counts of earlier days or ranges.
     """
     d = _position_and_count(df, order_by, keys, chunked)
     t = _floor_frac(F.col("_n"), train_tenths)
@@ -79,14 +82,28 @@ def split_random(
 ) -> DataFrame:
     """Random split with exact sizes: h = ceil(0.4 n) held out, ceil(h / 2) of them test.
 
-    Rows are ranked within their series by xxhash64 of the seed and the row
+    Rows are ordered within their series by a hash of the seed and the row's
     identity (ties by identity), which is a pure function of the row, so the
-    assignment is repeatable whatever the partitioning.
+    assignment is repeatable whatever the partitioning. No series is sorted:
+    row counts per leading 12 bits of the hash tell which buckets hold the last
+    training and the last validation row; only those are ranked, and every row
+    is then compared with the two rows found. Identities
+    must be unique for the sizes to be exact.
     """
-    rank_key = F.xxhash64(F.lit(seed), *[F.col(c) for c in id_cols])
-    d = _position_and_count(df.withColumn("_h", rank_key), ["_h", *id_cols], keys)
-    n = F.col("_n")
-    h = _ceil_frac(n, holdout_tenths)
-    test = F.ceil(h / 2).cast("long")
-    cuts = [(n - h, "train"), (n - test, "val")]
-    return d.withColumn("split", _label(F.col("_pos"), cuts, "test")).drop("_pos", "_n", "_h")
+    place = F.struct(F.xxhash64(F.lit(seed), *id_cols).alias("h"), *id_cols)
+    rows = df.withColumn("_place", place).withColumn("_bucket", F.shiftright("_place.h", 52))
+    n, series = F.col("_n"), Window.partitionBy(*keys)
+    held_out = _ceil_frac(n, holdout_tenths)
+    ends = F.array(n - held_out, n - F.ceil(held_out / 2).cast("long"))
+    buckets = rows.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_size")).withColumns({
+        "_upto": F.sum("_size").over(series.orderBy("_bucket")), "_n": F.sum("_size").over(series)})
+    ending = buckets.select(*keys, "_bucket", "_size", "_upto", F.posexplode(ends).alias("_part", "_end")).where(
+        "_end <= _upto AND _end > _upto - _size").withColumn("_rank", F.expr("_end - _upto + _size"))
+    ranked = join_series(rows.select(*keys, "_bucket", "_place"), ending, [*keys, "_bucket"], "inner").withColumn(
+        "_pos", F.row_number().over(Window.partitionBy(*keys, "_bucket", "_part").orderBy("_place")))
+    last = ranked.where("_pos = _rank").groupBy(*keys).agg(
+        F.max(F.when(F.col("_part") == 0, F.col("_place"))).alias("_train"),
+        F.max(F.when(F.col("_part") == 1, F.col("_place"))).alias("_val"))
+    out = join_series(rows, last, keys)
+    return out.withColumn("split", _label(F.col("_place"), [(F.col("_train"), "train"), (F.col("_val"), "val")], "test")).drop(
+        "_place", "_bucket", "_train", "_val")

@@ -27,9 +27,11 @@ from barcast.sources.tables import latest_bars, read_table
 LAGGED_COLUMNS = PRICES + ("volume",) + INDICATORS
 
 
-def bars(spark: SparkSession, root: str, columns=None) -> DataFrame:
+def bars(spark: SparkSession, root: str, columns=None, by_series: bool = True) -> DataFrame:
     """Current bars, clustered by instrument for the per-series windows that follow.
 
+    Jobs that spread one series over several tasks leave out ``by_series``.
+
     ``columns`` prunes the scan before the latest-delivery reduction, which
     packs the remaining columns into one value and so would otherwise keep
     every column alive.
@@ -38,7 +40,7 @@ def bars(spark: SparkSession, root: str, columns=None) -> DataFrame:
     if columns is not None:
         keep = ["instrument_id", "date", "loaded_at"]
         feed = feed.select(*keep, *[c for c in columns if c not in keep])
-    return latest_bars(feed.repartition("instrument_id"))
+    return latest_bars(feed.repartition("instrument_id") if by_series else feed)
 
 
 def frame(spark: SparkSession, root: str) -> DataFrame:
@@ -63,7 +65,7 @@ LAGS_IN_TIME_ORDER_SQL = (
 
 def lags_in_close_order(spark: SparkSession, root: str) -> DataFrame:
     """Lags taken in order of close (NULL first, ties by date): the leaking variant."""
-    lagged = fr.lag_by_value(bars(spark, root), LAGGED_COLUMNS)
+    lagged = fr.lag_by_value(bars(spark, root, by_series=False), LAGGED_COLUMNS, chunked=True)
     return lagged.select("instrument_id", "date", "close", *[fr.lag_name(c) for c in LAGGED_COLUMNS])
 
 

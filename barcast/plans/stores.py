@@ -155,7 +155,7 @@ CSV_ROUND_TRIP_SQL = "WITH " + FRAME_CTE + "\nSELECT * FROM frame"
 
 def close_order_frame(spark: SparkSession, root: str) -> DataFrame:
     """Close-order frame: lags taken in order of close, complete rows only."""
-    return fr.supervised_frame(bars(spark, root, FEATURE_SOURCES), by_value=True)
+    return fr.supervised_frame(bars(spark, root, FEATURE_SOURCES, by_series=False), by_value=True, chunked=True)
 
 
 def close_order_export(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -244,7 +244,7 @@ def close_order_scaled_split(spark: SparkSession, root: str) -> DataFrame:
         F.array(*[scaler.column(c) for c in KEEP_LIST]).alias("scaled_features"),
         scaler.column("close").alias("target_close"),
     )
-    out = sp.split_ordered(scaled, order_by=["close", "date"]).drop("close")
+    out = sp.split_ordered(scaled, order_by=["close", "date"], chunked=True).drop("close")
     sizes = {r["split"]: r["count"] for r in out.groupBy("split").count().collect()}
     log.info("train size %s, test size %s, input width %d", sizes.get("train", 0), sizes.get("test", 0),
              len(KEEP_LIST))
