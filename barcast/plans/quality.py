@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-
 from barcast.plans.frames import bars
+from barcast.sources import csv_types
 from barcast.sources.sql_parts import LATEST_BARS_CTE
 from barcast.sources.storage import run_dir
 from barcast.sources.tables import read_table
@@ -176,6 +176,49 @@ FROM v LEFT JOIN instruments i USING (symbol) WHERE NOT v.bad
 INGESTED_VENDOR_FILES_SQL = _ingest_sql()
 
 
+def inferred_vendor_columns(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Load raw vendor files of unknown layout: infer every column's type from all values, write a typed table.
+
+    Returns the column report; the table lies in the run folder's ``rows``.
+    """
+    raw = read_table(spark, root, "bar_files")
+    base = out_dir or run_dir(spark, "inferred_vendor_columns")
+    csv_types.infer_columns(raw).write.mode("overwrite").parquet(f"{base}/columns")
+    columns = spark.read.parquet(f"{base}/columns")
+    # As many rows as the files have different column names.
+    types = {r["column_name"]: r["data_type"] for r in columns.orderBy("column_name").collect()}
+    csv_types.typed_rows(raw, types).write.mode("overwrite").parquet(f"{base}/rows")
+    return columns
+
+
+INFERRED_VENDOR_COLUMNS_SQL = r"""
+WITH lines AS (
+  SELECT file_name, line_no, string_split(regexp_replace(line, '\r$', ''), ',') AS fields FROM bar_files
+  WHERE regexp_replace(line, '\r$', '') <> ''
+),
+headers AS (SELECT file_name, fields AS names FROM lines WHERE line_no = 1),
+values_ AS (
+  SELECT unnest(names) AS column_name, unnest(fields) AS text
+  FROM lines JOIN headers USING (file_name) WHERE line_no > 1 AND len(fields) = len(names)
+),
+votes AS (
+  SELECT column_name, count(*) AS fields, count(*) FILTER (WHERE text NOT IN ('', 'nan', 'NaN')) AS present,
+         bool_and(regexp_full_match(text, '-?[0-9]+') AND TRY_CAST(text AS BIGINT) IS NOT NULL)
+           FILTER (WHERE text NOT IN ('', 'nan', 'NaN')) AS is_bigint,
+         bool_and(regexp_full_match(text, '-?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?'))
+           FILTER (WHERE text NOT IN ('', 'nan', 'NaN')) AS is_double,
+         bool_and(regexp_full_match(text, '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\+05:30)?')
+                  AND TRY_CAST(text[:19] AS TIMESTAMP) IS NOT NULL) FILTER (WHERE text NOT IN ('', 'nan', 'NaN')) AS is_time
+  FROM values_ GROUP BY column_name
+),
+columns_ AS (SELECT column_name, count(*) AS files FROM (SELECT file_name, unnest(list_distinct(names)) AS column_name FROM headers) GROUP BY 1)
+SELECT column_name,
+       CASE WHEN is_bigint THEN 'bigint' WHEN is_double THEN 'double' WHEN is_time THEN 'timestamp_ntz' ELSE 'string' END AS data_type,
+       files, coalesce(present, 0) AS present, coalesce(fields - present, 0) AS missing
+FROM columns_ LEFT JOIN votes USING (column_name)
+"""
+
+
 def vendor_tick_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Vendor 5-minute bars against bars rebuilt from current trades, per instrument.
 

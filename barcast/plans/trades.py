@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barcast.operators import trades as tr
+from barcast.operators.profiling import chart_points
 from barcast.sources.storage import run_dir
 from barcast.sources.tables import read_table, read_trades
 
@@ -150,3 +151,23 @@ def trade_size_quantiles(spark: SparkSession, root: str, accuracy: int = 10000)
         .select("instrument_id", "trades", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
                 F.col("q")[2].alias("p99"))
     )
+
+
+def price_chart(spark: SparkSession, root: str, width: int = 800) -> DataFrame:
+    """Each instrument's whole trade history, reduced to the points that draw its price line."""
+    return chart_points(read_trades(spark, root, ["instrument_id", "ts"]), width, "ts", "price", "trade_id")
+
+
+PRICE_CHART_SQL = (
+    "WITH " + CURRENT_TRADES_CTE + """,
+placed AS (
+  SELECT instrument_id, trade_id, ts, price,
+         least(799, (800 * (epoch_us(ts) - min(epoch_us(ts)) OVER s))
+                    // greatest(max(epoch_us(ts)) OVER s - min(epoch_us(ts)) OVER s, 1))::INTEGER AS pixel
+  FROM trades WINDOW s AS (PARTITION BY instrument_id)
+)
+SELECT instrument_id, trade_id, pixel, ts, price FROM placed
+WINDOW p AS (PARTITION BY instrument_id, pixel)
+QUALIFY row_number() OVER (p ORDER BY ts, trade_id) = 1 OR row_number() OVER (p ORDER BY ts DESC, trade_id DESC) = 1
+     OR row_number() OVER (p ORDER BY price, ts, trade_id) = 1 OR row_number() OVER (p ORDER BY price DESC, ts, trade_id) = 1"""
+)
