@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from barcast.functions.columns import exchange_time
 from barcast.operators import frame as fr
 from barcast.operators import indicators as ind
 from barcast.streaming import sinks
@@ -80,6 +81,56 @@ def start_bar_merge(
     return writer.start()
 
 
+def start_revision_counts(
+    spark: SparkSession, source: str, schema: StructType, tables: str, checkpoint: str, closes: str = "15:30:00",
+    files_per_batch: int | None = None, available_now: bool = True,
+) -> StreamingQuery:
+    """Keep count of the bar revisions that a live feed delivers after the bar's session has closed.
+
+    A revision is a delivery of a bar that was delivered before. Three tables
+    under ``tables`` carry the job from batch to batch: each bar's first
+    delivery, the late revisions themselves by ``delivery_seq``, and their counts
+    per instrument and day of delivery. Each is merged by key, so a repeated
+    delivery or batch counts once. Files must arrive in order of ``delivery_seq``.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    deliveries = reader.parquet(source).select(
+        *KEYS, "delivery_seq", exchange_time("delivered_at").alias("delivered"), (-F.col("delivery_seq")).alias("earliness"))
+    first, late, counts = (f"{tables}/{name}" for name in ("first", "late", "counts"))
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            def staging(name: str) -> str:
+                return f"{checkpoint}-staging/{name}"
+
+            sinks.upsert_latest(spark, batch.select(*KEYS, "delivery_seq", "earliness"), first, staging("first"), KEYS, "earliness", "date")
+            known = sinks.read_table(spark, first).select(*KEYS, F.col("delivery_seq").alias("first_seq"))
+            closed = F.to_timestamp_ntz(F.concat(F.date_format("date", "yyyy-MM-dd"), F.lit(f" {closes}")))
+            revisions = batch.join(known, KEYS).where((F.col("delivery_seq") > F.col("first_seq")) & (F.col("delivered") >= closed))
+            sinks.upsert_latest(spark, revisions.select("delivery_seq", *KEYS, "delivered"), late, staging("late"), ["delivery_seq"], "delivered", "delivered")
+            if not sinks.table_exists(spark, late):
+                return
+            days = revisions.select(F.to_date("delivered").alias("day")).distinct()
+            now = sinks.read_table(spark, late).withColumn("day", F.to_date("delivered")).join(days, "day", "left_semi").groupBy(
+                "instrument_id", "day").agg(F.count(F.lit(1)).alias("revisions"), F.min("date").alias("oldest_bar"))
+            sinks.upsert_latest(spark, now, counts, staging("counts"), ["instrument_id", "day"], "revisions", "day")
+        finally:
+            batch.unpersist()
+
+    writer = deliveries.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+def revision_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Late revisions per instrument and day of delivery, and how far back they reach."""
+    counts = sinks.read_table(spark, f"{tables}/counts", "instrument_id long, day date, revisions long, oldest_bar timestamp_ntz")
+    return counts.withColumn("days_back", F.date_diff("day", F.to_date("oldest_bar")))
+
+
 def current_bars(spark: SparkSession, table: str) -> DataFrame:
     """The merged bars table, one row per bar, without its partition column."""
     return sinks.read_table(spark, table)

@@ -8,7 +8,10 @@ first written to a staging folder: that cuts the lineage to the partitions
 being replaced and makes the final overwrite a plain copy.
 
 Merging is idempotent: replaying a batch after a failure, before the stream
-committed it, rewrites the same rows to the same result.
+committed it, rewrites the same rows to the same result. A job can also die
+while partitions are being replaced, when an old partition is gone and its new
+rows are only in the staging folder. Every merge therefore first finishes a
+replacement that was not marked as done.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from pyspark.sql import functions as F
 from barcast.sources.tables import latest_rows
 
 PART = "part_day"
+DONE = "_COPIED"
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -37,8 +41,25 @@ def _read(spark: SparkSession, path: str, schema) -> DataFrame:
 
 def _rewrite(spark: SparkSession, merged: DataFrame, table: str, staging: str) -> None:
     merged.write.mode("overwrite").parquet(staging)
-    (_read(spark, staging, merged.schema).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    _replace_partitions(spark, merged.schema, table, staging)
+
+
+def _replace_partitions(spark: SparkSession, schema, table: str, staging: str) -> None:
+    """Copy complete staged partitions over those of the table, then mark the staging folder as done."""
+    (_read(spark, staging, schema).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(PART).parquet(table))
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{staging}/{DONE}")
+    done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(done, True).close()
+
+
+def finish_replacement(spark: SparkSession, schema, table: str, staging: str) -> None:
+    """Repeat the last copy from ``staging`` if a job died in it.
+
+    A staging folder without Spark's success marker was never complete, and then
+    the table was not touched yet.
+    """
+    if table_exists(spark, f"{staging}/_SUCCESS") and not table_exists(spark, f"{staging}/{DONE}"):
+        _replace_partitions(spark, schema, table, staging)
 
 
 def _touched_days(df: DataFrame) -> list:
@@ -63,6 +84,7 @@ def upsert_latest(
     fall in the same partition.
     """
     updates = batch.withColumn(PART, partition_of(day, granularity))
+    finish_replacement(spark, updates.schema, table, staging)
     days = _touched_days(updates)
     if not days:
         return
@@ -82,6 +104,7 @@ def replace_ranges(
     recomputed rows from that time on.
     """
     rows = rows.withColumn(PART, F.to_date(F.col(time)))
+    finish_replacement(spark, rows.schema, table, staging)
     ranges = ranges.select(F.col(key).alias("_range_key"), F.col("from_time").alias("_range_from"))
     if table_exists(spark, table):
         stored = _read(spark, table, rows.schema)

@@ -134,3 +134,46 @@ def test_stateful_stream_bars_match_batch(spark):
     from barcast.operators.trades import lateness
     expected = ohlcv(current_trades(ticks.where(~lateness(ticks))), 300)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_stop_while_partitions_are_replaced_loses_no_row(spark, tmp_path, monkeypatch):
+    from barcast.streaming import sinks
+
+    table, staging = str(tmp_path / "table"), str(tmp_path / "staging")
+    day = dt.datetime(2026, 1, 5, 9)
+    schema = "k long, v long, t timestamp_ntz"
+
+    def merge(rows):
+        sinks.upsert_latest(spark, spark.createDataFrame(rows, schema), table, staging, ["k"], "v", "t")
+
+    merge([(1, 1, day), (2, 1, day)])
+    copy = sinks._replace_partitions
+
+    def dies(spark, schema, table, staging):
+        # Stands for a job that dies after the old partition was deleted.
+        empty = spark.createDataFrame([], schema)
+        empty.write.mode("overwrite").partitionBy(sinks.PART).parquet(table)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(sinks, "_replace_partitions", dies)
+    with pytest.raises(RuntimeError):
+        merge([(3, 1, day)])
+    monkeypatch.setattr(sinks, "_replace_partitions", copy)
+    merge([(3, 1, day)])
+    merge([(2, 5, day)])
+    assert sorted((r.k, r.v) for r in sinks.read_table(spark, table).collect()) == [(1, 1), (2, 5), (3, 1)]
+
+
+def test_late_revisions_count_once(spark, tmp_path):
+    # Made-up deliveries: bar times in exchange time, deliveries in UTC; the session closes at 10:00 UTC.
+    bar, next_bar = dt.datetime(2026, 1, 5, 9, 15), dt.datetime(2026, 1, 6, 9, 15)
+    rows = [(1, 7, bar, dt.datetime(2026, 1, 5, 3, 50)), (2, 7, bar, dt.datetime(2026, 1, 5, 9, 59)), (3, 7, bar, dt.datetime(2026, 1, 5, 10, 0)),
+            (4, 7, next_bar, dt.datetime(2026, 1, 6, 11, 0)), (3, 7, bar, dt.datetime(2026, 1, 5, 10, 0)),
+            (5, 7, bar, dt.datetime(2026, 1, 6, 19, 0)), (6, 7, next_bar, dt.datetime(2026, 1, 6, 19, 30))]
+    feed = spark.createDataFrame(rows, "delivery_seq long, instrument_id long, date timestamp_ntz, delivered_at timestamp")
+    landing, tables, checkpoint = (str(tmp_path / x) for x in ("landing", "tables", "checkpoint"))
+    for i, part in enumerate(("delivery_seq < 4", "delivery_seq >= 3")):
+        feed.where(part).coalesce(1).write.parquet(f"{landing}/slice_{i}")
+        sb.start_revision_counts(spark, f"{landing}/*", feed.schema, tables, checkpoint).awaitTermination()
+    got = sorted(tuple(r) for r in sb.revision_counts(spark, tables).collect())
+    assert got == [(7, dt.date(2026, 1, 5), 1, bar, 0), (7, dt.date(2026, 1, 7), 2, bar, 2)]
