@@ -29,8 +29,6 @@ def test_revisions_and_restart_equal_batch(spark, sf0001, tmp_path):
     for key, row in want.items():
         for c in OUTPUTS:
             a, b = got[key][c], row[c]
-            if c == "CCI5" and (a is None or b is None):
-                continue
             assert (a is None and b is None) or a == pytest.approx(b, rel=1e-8, abs=1e-7), (key, c)
 
 
