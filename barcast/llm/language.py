@@ -81,8 +81,9 @@ def suffix_automaton(symbols: list[int], width: int) -> np.ndarray:
 @lru_cache(maxsize=1)
 def alphabet() -> tuple[np.ndarray, np.ndarray]:
     """For every code point, its lower-case form, and whether it is a letter."""
-    chars = list(map(chr, range(0x110000)))
-    return np.fromiter((ord(c.lower()[0]) for c in chars), np.int32, len(chars)), np.fromiter(map(str.isalpha, chars), bool, len(chars))
+    size = 0x110000
+    lower = np.fromiter((ord(chr(i).lower()[0]) for i in range(size)), np.int32, size)
+    return lower, np.fromiter((chr(i).isalpha() for i in range(size)), bool, size)
 
 
 class Parser:

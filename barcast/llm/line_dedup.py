@@ -23,8 +23,8 @@ from barcast.llm.storage import discard, stored
 from barcast.llm.words import buffers, hash_shingles, hash_words, slices
 from barcast.sources.tables import read_table
 
-
 LINE_STEP = 40503
+SLICE_BYTES = 1 << 20
 
 
 def cut_lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -55,7 +55,7 @@ def repeated_lines(docs: DataFrame, width: int = 5, percent: int = 80,
         data, offsets = buffers(column)
         return hash_shingles(*hash_words(data, cut_lines(data, offsets)[0]), width, whole_if_short=True)
 
-    counts = docs.sparkSession.sparkContext.broadcast(setjoin.count_buckets(texts.select("text"), tokens))
+    counts = docs.sparkSession.sparkContext.broadcast(setjoin.count_buckets(texts.select("text"), tokens, SLICE_BYTES))
 
     def line_sets(column: pa.Array, common: np.ndarray):
         data, offsets = buffers(column)
@@ -65,7 +65,7 @@ def repeated_lines(docs: DataFrame, width: int = 5, percent: int = 80,
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, stop in slices(batch.column("text")):
+            for start, stop in slices(batch.column("text"), SLICE_BYTES):
                 found, bounds, rows, numbers = line_sets(batch.column("text").slice(start, stop - start), counts.value)
                 sizes = np.diff(bounds)
                 h1, h2 = setjoin.fingerprints(found, bounds)
@@ -95,7 +95,7 @@ def repeated_lines(docs: DataFrame, width: int = 5, percent: int = 80,
             flat = np.zeros(setjoin.BUCKETS, np.int64)
             for batch in batches:
                 batch = batch.filter(pa.array(setjoin.marked(wanted_docs.value, batch.column("bit").to_numpy())))
-                for start, stop in slices(batch.column("text")):
+                for start, stop in slices(batch.column("text"), SLICE_BYTES):
                     found, bounds, rows, numbers = line_sets(batch.column("text").slice(start, stop - start), flat)
                     spots = batch.column("bit").to_numpy()[start:stop][rows] + numbers * LINE_STEP
                     table = pa.RecordBatch.from_arrays(
@@ -144,9 +144,20 @@ def remove_repeated_lines(docs: DataFrame, width: int = 5, percent: int = 80,
     the number of lines removed. An empty table gives an empty result.
     """
     cuts = repeated_lines(docs, width, percent).select(F.col("id").alias("doc_id"), F.col("cut").alias("__cut"))
-    joined = docs.join(cuts, "doc_id", "left").withColumn("text", without_lines("text", "__cut"))
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(setjoin.MARKS))
+    marks = docs.sparkSession.sparkContext.broadcast(setjoin.mark(cuts.select(bit.alias("bit"))))
+
+    def may_change(bits: pa.Array) -> pa.Array:
+        return pa.array(setjoin.marked(marks.value, bits.to_numpy(zero_copy_only=False)))
+
+    may_change.__annotations__ = {"bits": pa.Array, "return": pa.Array}
+    marked = docs.withColumn("__changes", F.arrow_udf(may_change, "boolean")(bit))
+    # Only texts that may change are shuffled. The cuts grow with the corpus, so they are never broadcast.
+    changed = marked.where("__changes").join(cuts.hint("shuffle_hash"), "doc_id", "left").withColumn("text", without_lines("text", "__cut"))
+    rest = marked.where("NOT __changes").withColumn("__cut", F.lit(None).cast("array<int>"))
     more = [] if removed_col is None else [F.coalesce(F.size("__cut"), F.lit(0)).alias(removed_col)]
-    return joined.select(*[F.col(f"`{c}`") for c in docs.columns], *more)
+    columns = [*[F.col(f"`{c}`") for c in docs.columns], *more]
+    return changed.select(*columns).unionByName(rest.select(*columns))
 
 
 def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:

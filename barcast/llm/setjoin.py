@@ -31,7 +31,7 @@ MARKS = 1 << 24
 Tokens = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 
-def count_buckets(texts: DataFrame, tokens: Tokens) -> np.ndarray:
+def count_buckets(texts: DataFrame, tokens: Tokens, slice_bytes: int = 4 << 20) -> np.ndarray:
     """Occurrences of tokens per hash bucket over a one-column table of texts.
 
     Each partition sends at most one row per bucket, and the driver receives
@@ -40,7 +40,7 @@ def count_buckets(texts: DataFrame, tokens: Tokens) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(BUCKETS, np.int64)
         for batch in batches:
-            for start, stop in slices(batch.column(0)):
+            for start, stop in slices(batch.column(0), slice_bytes):
                 found, _ = tokens(batch.column(0).slice(start, stop - start))
                 total += np.bincount((found >> np.uint64(48)).astype(np.int64), minlength=BUCKETS)
         used = np.flatnonzero(total)
