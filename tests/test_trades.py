@@ -70,3 +70,10 @@ def test_size_quantiles_within_rank_error(spark, request, root_name):
         for p, q in zip((0.5, 0.9, 0.99), qs):
             ranks = [i for i, v in enumerate(values) if v == q]
             assert ranks and min(abs(i - p * n) for i in ranks) <= 0.01 * n + 1
+
+
+def test_venue_codes_lose_all_surrounding_white_space(spark):
+    from barcast.operators.trades import normalised_venue
+
+    df = spark.createDataFrame([("\t exa \r\n",), ("a b",), (None,)], "venue string")
+    assert [r[0] for r in df.select(normalised_venue()).collect()] == ["EXA", "A B", None]
