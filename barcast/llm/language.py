@@ -32,19 +32,27 @@ Samples = tuple[tuple[str, str], ...]
 def language_samples(labelled: DataFrame, snippets: int = 32, length: int = 1000) -> Samples:
     """Sample text per language from labelled documents ``(doc_id, text, lang)``.
 
-    Takes at most ``snippets`` snippets of ``length`` characters per language,
-    each from the document whose hashed id comes first in its group, so the
-    driver receives a bounded amount for any corpus. Rows without a text or
-    language are ignored. Equal tables give equal samples.
+    Whole texts are cut into snippets of ``length`` characters, so every passage
+    can be drawn. At most ``snippets`` are taken per language, each the one whose
+    hashed place comes first in its group, so the driver receives a bounded
+    amount for any corpus. Rows without a text or language are ignored. Equal
+    tables give equal samples; an empty table gives none.
     """
-    draw = F.xxhash64("doc_id")
-    rows = (labelled.where("lang IS NOT NULL AND length(trim(text)) > 0")
-            .select("lang", F.pmod(draw, F.lit(snippets)).alias("part"), F.struct(draw.alias("d"), F.substring("text", 1, length).alias("t")).alias("x"))
-            .groupBy("lang", "part").agg(F.min("x").alias("x")).orderBy("lang", "part").collect())
-    texts: dict[str, list[str]] = {}
+    texts = labelled.where("lang IS NOT NULL AND length(trim(text)) > 0").select("doc_id", "lang", "text")
+    last = F.floor((F.length("text") - 1) / length).cast("int")
+    places = texts.select("doc_id", "lang", F.explode(F.sequence(F.lit(0), last)).alias("place"))
+    draw = F.xxhash64("doc_id", "place")
+    drawn = (places.groupBy("lang", F.pmod(draw, F.lit(snippets)).alias("part"))
+             .agg(F.min(F.struct(draw.alias("draw"), "doc_id", "place")).alias("first"))
+             .select(F.col("lang").alias("of"), "part", F.col("first.doc_id").alias("id"), "first.place"))
+    # The last snippet of a text reaches back, so that it is as long as the others.
+    begin = F.greatest(F.lit(0), F.least(F.col("place") * length, F.length("text") - length)) + 1
+    rows = (texts.join(F.broadcast(drawn), F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("lang") == F.col("of")))
+            .groupBy("lang", "part").agg(F.min(F.substring("text", begin, F.lit(length))).alias("snippet")).orderBy("lang", "part").collect())
+    found: dict[str, list[str]] = {}
     for r in rows:
-        texts.setdefault(r.lang, []).append(r.x.t)
-    return tuple((lang, "\n".join(parts)) for lang, parts in sorted(texts.items()))
+        found.setdefault(r.lang, []).append(r.snippet)
+    return tuple((lang, "\n".join(parts)) for lang, parts in sorted(found.items()))
 
 
 def suffix_automaton(symbols: list[int], width: int) -> np.ndarray:
@@ -98,20 +106,30 @@ class Parser:
         symbol = np.full(0x110000, 2, np.int32)
         symbol[ranked] = 3 + np.arange(len(ranked)) % SYMBOLS
         self.symbol = np.where(letter, symbol[lower], 1).astype(np.uint8)
-        self.width = 3 + min(len(ranked), SYMBOLS)
-        tables, self.roots, at = [], [], 0
-        for _, text in samples:
-            table = suffix_automaton(self.clean(code_points(text), np.array([0]))[0].tolist(), self.width)
-            root = np.where(table[0] < 0, 0, table[0])
-            # A phrase begins at the root and wherever the phrase before it cannot go on.
-            begins = table < 0
-            begins[0] = True
-            table = ((np.where(table < 0, root, table) + at) * self.width + begins * BEGIN).astype(np.int32)
-            table[:, 0] = (np.arange(len(table)) + at) * self.width
-            tables.append(table)
-            self.roots.append(at * self.width)
-            at += len(table)
-        self.table = np.concatenate(tables).ravel() if tables else np.empty(0, np.int32)
+        self.languages = [self.automaton(text) for _, text in samples]
+
+    def automaton(self, sample: str) -> tuple[np.ndarray, np.ndarray]:
+        """A column for each symbol, and the flat table of where each state goes, for one language.
+
+        Only symbols of the sample have columns of their own; all others share
+        one that leads nowhere, which keeps the table small.
+        """
+        symbols = self.clean(code_points(sample), np.array([0]))[0]
+        own = np.unique(symbols)
+        column = np.ones(256, np.uint8)
+        column[0] = 0
+        column[own] = 2 + np.arange(len(own))
+        table = suffix_automaton(column[symbols].tolist(), 2 + len(own))
+        if table.size >= BEGIN:
+            raise ValueError(f"a sample of {len(sample)} characters is too long")
+        root = np.where(table[0] < 0, 0, table[0])
+        # A phrase begins at the root and wherever the phrase before it cannot go on.
+        begins = table < 0
+        begins[0] = True
+        width = table.shape[1]
+        table = (np.where(table < 0, root, table) * width + begins * BEGIN).astype(np.int32)
+        table[:, 0] = np.arange(len(table)) * width
+        return column, table.ravel()
 
     def clean(self, points: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Symbols with each run of non-letters as one, and which code points are kept."""
@@ -128,19 +146,21 @@ class Parser:
         rows = np.repeat(np.arange(len(sizes)), parts)
         inside = np.arange(len(rows)) - np.repeat(np.cumsum(parts) - parts, parts)
         starts, stops = bounds[rows] + inside * STRETCH, bounds[rows + 1]
-        out = np.zeros((len(sizes), len(self.roots)))
+        out = np.zeros((len(sizes), len(self.languages)))
         padded = np.append(symbols, np.uint8(0))
         if not len(rows):
             return out
-        state = np.repeat(np.array(self.roots, np.int32)[:, None], len(rows), axis=1)
+        state = np.zeros((len(self.languages), len(rows)), np.int32)
         count = np.zeros(state.shape, np.int32)
         for step in range(int(min(STRETCH, sizes.max()))):
             at = starts + step
-            to = self.table[state + padded[np.where(at < stops, at, len(symbols))]]
-            count += to >> 30
-            state = to & (BEGIN - 1)
-        for lang in range(len(self.roots)):
-            out[:, lang] = np.bincount(rows, count[lang], len(sizes))
+            read = padded[np.where(at < stops, at, len(symbols))]
+            for lang, (column, table) in enumerate(self.languages):
+                to = table[state[lang] + column[read]]
+                count[lang] += to >> 30
+                state[lang] = to & (BEGIN - 1)
+        for lang, phrases in enumerate(count):
+            out[:, lang] = np.bincount(rows, phrases, len(sizes))
         return out
 
     def rates(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -44,6 +44,23 @@ def test_odd_texts(spark):
     assert docs.select(predict_language(F.col("text"), ()).alias("p")).select("p.lang").distinct().collect()[0][0] == "und"
 
 
+def test_samples_reach_the_end_of_long_texts(spark):
+    text = "".join(chr(97 + i // 1000) for i in range(9500))
+    docs = spark.createDataFrame([(1, text, "x", 0), (1, text, "x", 0), (None, "zz", "y", 0)], "doc_id long, text string, lang string, place int")
+    (x, sample), y = language_samples(docs, snippets=64)
+    assert (x, y) == ("x", ("y", "zz"))
+    assert set(sample) == set(text + "\n") and all(len(part) == 1000 for part in sample.split("\n"))
+    assert language_samples(docs.limit(0)) == ()
+
+
+def test_many_languages_do_not_disturb_each_other():
+    rnd = random.Random(5)
+    letters = [chr(0x4E00 + i) for i in range(2000)]
+    samples = tuple((f"l{i}", "".join(rnd.choices(letters[10 * i:10 * i + 12], k=300))) for i in range(190))
+    rates, _ = Parser(samples).rates(pa.array([text[50:150] for _, text in samples]))
+    assert (rates.argmin(axis=1) == np.arange(len(samples))).all()
+
+
 def test_held_out_accuracy(spark, sf001):
     truth = spark.read.parquet(os.path.join(sf001, "documents.parquet")).select("doc_id", "lang")
     rows = held_out_predictions(spark, sf001).join(truth, "doc_id").where("held_out AND lang IS NOT NULL AND lang_pred != 'und'").collect()
