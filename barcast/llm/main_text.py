@@ -32,7 +32,11 @@ INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins
 #: Elements without content.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text is never shown as text.
-HIDDEN = set("head script style template noscript title textarea select option svg math iframe object audio video canvas".split())
+HIDDEN = set("head script style template noscript title textarea select datalist option svg math iframe object audio video canvas".split())
+#: Elements that may stand in a page's head; any other ends a head that was left open.
+HEAD_ONLY = set("base link meta noscript script style template title".split())
+#: Elements that end at once when their start tag has a closing slash.
+FOREIGN = set("svg math".split())
 #: Elements that end when the next one of the same group starts.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "p": {"p"}}
 #: Elements that an unclosed element of such a group does not reach beyond.
@@ -40,7 +44,12 @@ SCOPES = set("ul ol dl table body html article section div main".split())
 
 
 class Tree(HTMLParser):
-    """The blocks and text runs of a page in page order, parents before children."""
+    """The blocks and text runs of a page in page order, parents before children.
+
+    End tags may be missing where HTML allows it. Whatever stands inside a
+    hidden element, such as a drawing or a form field, leaves the text around
+    it as it is.
+    """
 
     def __init__(self, html: str) -> None:
         super().__init__(convert_charrefs=True)
@@ -64,16 +73,17 @@ class Tree(HTMLParser):
         return len(self.parent) - 1
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag not in INLINE:
+        if tag not in HEAD_ONLY:
+            self.end_head()
+        if tag not in INLINE and tag not in HIDDEN and not self.hidden:
             self.run = -1
-            if tag in SIBLINGS or tag not in HIDDEN:
-                self.end_siblings(tag)
+            self.end_siblings(tag)
         if tag in VOID:
             return
         node = -1
         if tag in HIDDEN:
             self.hidden += 1
-        elif tag not in INLINE:
+        elif tag not in INLINE and not self.hidden:
             given = dict(attrs)
             names = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", " ".join(
                 given.get(k) or "" for k in ("class", "id", "role"))).lower())
@@ -81,6 +91,11 @@ class Tree(HTMLParser):
         self.links += tag == "a"
         self.open.append((tag, node))
 
+    def end_head(self) -> None:
+        """Visible content ends a head that was left open."""
+        if self.open and self.open[-1][0] == "head":
+            self.shut(len(self.open) - 1)
+
     def end_siblings(self, tag: str) -> None:
         """A new block ends an open paragraph; a new list item or cell ends the one before."""
         ends = SIBLINGS.get(tag, {"p"}) | {"p"}
@@ -91,25 +106,30 @@ class Tree(HTMLParser):
                 break
 
     def shut(self, at: int) -> None:
-        for tag, _ in self.open[at:]:
+        for tag, node in self.open[at:]:
+            if node >= 0:
+                self.run = -1
             self.hidden -= tag in HIDDEN
             self.links -= tag == "a"
         del self.open[at:]
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attrs)
+        if tag not in FOREIGN and not self.hidden:
+            self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        if tag not in INLINE:
+        if tag not in INLINE and tag not in HIDDEN and not self.hidden:
             self.run = -1
         for at in range(len(self.open) - 1, -1, -1):
             if self.open[at][0] == tag:
                 self.shut(at)
                 return
-            if tag in INLINE and self.open[at][1] >= 0:
+            if tag in INLINE and (self.open[at][1] >= 0 or self.open[at][0] in HIDDEN):
                 return
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self.end_head()
         if self.hidden or (self.run < 0 and not data.strip()):
             return
         if self.run < 0:

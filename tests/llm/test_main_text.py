@@ -59,6 +59,26 @@ def test_odd_pages(spark, model):
     assert got[2] == got[3] == ""
 
 
+@pytest.mark.parametrize("before,within,after", [
+    ("<head><title>T</title><meta charset=utf-8>", "", ""),
+    ("<head><title>T</title></head>", "<svg/>", ""),
+    ("", "<svg viewBox='0 0 1 1'><path d=''/><foreignObject><div>no<p>no</div></foreignObject></svg>", ""),
+    ("", "<noscript><div>no</div><p>no</noscript>", ""),
+    ("", "<select><optgroup label=x><option>no<option>no</select>", ""),
+    ("", "<datalist><option>no<option>no</datalist>", ""),
+    ("", "", "<div><select><option>no</div>"),
+])
+def test_hidden_elements_leave_the_text_around_them(model, before, within, after):
+    words = "some more words of this article, " * 10
+    page = f"<html>{before}<body><article><p>{words}be{within}fore</p>{after}<p>{words}</p></article></body></html>"
+    assert model.main_text(page) == f"{words}before {words.strip()}"
+
+
+def test_empty_table(spark, model):
+    pages = spark.createDataFrame([], "page_id long, html string")
+    assert pages.select(main_text(F.col("html"), model)).collect() == []
+
+
 def test_stored_pages(spark, sf001):
     rows = page_texts(spark, sf001).join(spark.read.parquet(os.path.join(sf001, "pages.parquet")).select("page_id", "html"), "page_id").collect()
     same = 0
