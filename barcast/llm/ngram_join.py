@@ -45,7 +45,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80,
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, stop in slices(batch.column("text")):
+            for start, stop in slices(batch.column("text"), setjoin.SLICE_BYTES):
                 rows = stop - start
                 found, bounds = setjoin.rare_first(*tokens(batch.column("text").slice(start, rows)), counts.value, rows)
                 sizes = np.diff(bounds)

@@ -27,11 +27,13 @@ from barcast.llm.words import mix, slices
 
 BUCKETS = 1 << 16
 MARKS = 1 << 24
+#: Text hashed at a time; its words, shingles and sort order take about 50 times as much memory.
+SLICE_BYTES = 1 << 20
 
 Tokens = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 
-def count_buckets(texts: DataFrame, tokens: Tokens, slice_bytes: int = 4 << 20) -> np.ndarray:
+def count_buckets(texts: DataFrame, tokens: Tokens, slice_bytes: int = SLICE_BYTES) -> np.ndarray:
     """Occurrences of tokens per hash bucket over a one-column table of texts.
 
     Each partition sends at most one row per bucket, and the driver receives
@@ -193,7 +195,7 @@ def compared_in_full(pairs: DataFrame, texts: DataFrame, tokens: Tokens, percent
         flat = np.zeros(BUCKETS, np.int64)
         for batch in batches:
             batch = batch.filter(pa.array(marked(wanted.value, batch.column("bit").to_numpy())))
-            for start, stop in slices(batch.column("text")):
+            for start, stop in slices(batch.column("text"), SLICE_BYTES):
                 found, bounds = rare_first(*tokens(batch.column("text").slice(start, stop - start)), flat, stop - start)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id").slice(start, stop - start), lists(found.view(np.int64), bounds)], ["id", "tokens"])
