@@ -12,8 +12,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect
 from collections.abc import Callable
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -85,14 +86,34 @@ def account(text: str, permute: Permute) -> str | None:
     return refill(text, country + account_check(country, rest) + rest, lambda c: c != " ")
 
 
+#: Country calling codes of one and two digits; all others have three.
+SHORT_CODES = set("1 7 20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 53 54 55 56 57 58 60 61 62 63 64 65 66 81 82 84 86 90 91 92 93 94 95 98".split())
+
+
 def phone(text: str, permute: Permute) -> str | None:
-    """A number with country code, 8 to 15 digits; the country code stays."""
-    code = re.match(r"\+\d{1,3}", text)[0]
-    rest = text[len(code):]
-    digits = re.sub(r"\D", "", rest)
-    if not 8 <= len(digits) + len(code) - 1 <= 15:
-        return None
-    return code + refill(rest, f"{permute(int(digits), 10 ** len(digits)):0{len(digits)}d}")
+    """A number with country code, 8 to 15 digits; the country code stays.
+
+    Only the digits count, so a number keeps its pseudonym however it is
+    grouped. Numbers of ten digits with code 1 may be written without the code.
+    """
+    def issued(number: str) -> bool:
+        return number[0] not in "01" and number[3] not in "01"
+
+    digits = re.sub(r"\D", "", text)
+    if text[0] != "+":
+        code = ""
+        if not issued(digits):
+            return None
+    else:
+        code = next((digits[:n] for n in (1, 2) if digits[:n] in SHORT_CODES), digits[:3])
+        if not 8 <= len(digits) <= 15:
+            return None
+    old = new = digits[len(code):]
+    while True:
+        new = f"{permute(int(new), 10 ** len(new)):0{len(new)}d}"
+        # Area and exchange codes of code 1 start with 2 to 9, and still do afterwards.
+        if code not in ("", "1") or len(new) != 10 or issued(new) == issued(old):
+            return refill(text, code + new)
 
 
 def social_number(text: str, permute: Permute) -> str | None:
@@ -117,18 +138,24 @@ def address(text: str, permute: Permute) -> str | None:
 
 
 def calendar_day(text: str, permute: Permute) -> str | None:
-    """A date from 1900 to 2099, year first or day first."""
+    """A date from 1900 to 2099: year first, day first, or month first where day first is no date."""
     sign = text[4] if text[4] in "-/." else text[2]
-    parts = text.split(sign)
-    year_first = len(parts[0]) == 4
-    try:
-        day = date(*map(int, parts if year_first else reversed(parts)))
-    except ValueError:
-        return None
-    if not 0 <= (day - FIRST_DAY).days < DAYS:
-        return None
-    new = FIRST_DAY + timedelta(permute((day - FIRST_DAY).days, DAYS))
-    return new.strftime(f"%Y{sign}%m{sign}%d" if year_first else f"%d{sign}%m{sign}%Y")
+    for order in ("%Y{0}%m{0}%d", "%d{0}%m{0}%Y", "%m{0}%d{0}%Y"):
+        order = order.format(sign)
+        try:
+            old = datetime.strptime(text, order).date()
+        except ValueError:
+            continue
+        place = (old - FIRST_DAY).days
+        if not 0 <= place < DAYS:
+            return None
+        while True:
+            place = permute(place, DAYS)
+            new = FIRST_DAY + timedelta(place)
+            # Days above 12 stay above 12, so that a month-first date does not turn into a day-first one.
+            if (new.day > 12) == (old.day > 12):
+                return new.strftime(order)
+    return None
 
 
 def spelled(alphabet: str) -> Callable[[str, Permute], str]:
@@ -163,6 +190,7 @@ KINDS = [
     ("token", r"(?<=[=:]\s[\"'])[0-9a-f]{32,64}(?=[\"'])", spelled("0123456789abcdef")),
     ("account", r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", account),
     ("phone", r"\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){1,4}(?!\d)", phone),
+    ("phone", r"(?<![\w(+.-])(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?![\w-]|\.\d)", phone),
     ("day", r"(?<![\d./-])(?:\d{4}([-/.])\d{2}\1\d{2}|\d{2}([-/.])\d{2}\2\d{4})(?![\d/-])", calendar_day),
     ("social", r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])", social_number),
     ("address", r"(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?![\d]|\.\d)", address),
@@ -188,12 +216,13 @@ def replace_personal_data(text: Column, key: str) -> Column:
                 spans: list[tuple[int, int, str]] = []
                 for name, pattern, change in patterns:
                     for m in pattern.finditer(text):
-                        if any(a < m.end() and m.start() < b for a, b, _ in spans):
+                        # Spans never overlap, so only the neighbours can be in the way.
+                        at = bisect(spans, (m.start(),))
+                        if at < len(spans) and spans[at][0] < m.end() or at and m.start() < spans[at - 1][1]:
                             continue
                         new = change(m[0], lambda value, size: feistel(secret, name, value, size))
                         if new is not None:
-                            spans.append((m.start(), m.end(), new))
-                spans.sort()
+                            spans.insert(at, (m.start(), m.end(), new))
                 parts, at = [], 0
                 for a, b, new in spans:
                     parts += [text[at:a], new]
