@@ -17,7 +17,7 @@ time gap between them.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -198,65 +198,92 @@ def adx_series(h: np.ndarray, low: np.ndarray, c: np.ndarray, n: int = ADX_PERIO
 
 
 HT_LOOKBACK = 63
+HT_KEPT = 64
 
 
-def ht_trendline_series(p: np.ndarray) -> np.ndarray:
-    """Hilbert-transform instantaneous trendline (Ehlers, 2001).
+class HilbertTrendline:
+    """Hilbert-transform instantaneous trendline (Ehlers, 2001), fed piece by piece in time order.
 
     The dominant cycle period is measured with a Hilbert transform of the
     smoothed price; the trendline is the price averaged over that period and
     smoothed with a 4-bar weighted average. The first 63 bars are a warm-up
-    and give NULL.
+    and give NaN. Between pieces only the filter's last 64 bars are kept, which
+    no later value reaches beyond: cycles last 50 bars at most.
     """
-    size = len(p)
-    out = np.full(size, np.nan)
-    if size <= HT_LOOKBACK:
+
+    def __init__(self) -> None:
+        self.seen = 0
+        self.kept = np.zeros((12, HT_KEPT))
+
+    def extend(self, prices: np.ndarray) -> np.ndarray:
+        """The trendline of the next bars."""
+        state = np.concatenate([self.kept, np.zeros((len(self.kept), len(prices)))], axis=1)
+        state[0, HT_KEPT:] = prices
+        p, smooth, detrender, i1, q1, i2, q2, re, im, period, smooth_period, itrend = state
+        out = np.full(len(prices), np.nan)
+
+        def hilbert(x, t, adj):
+            return (0.0962 * x[t] + 0.5769 * x[t - 2] - 0.5769 * x[t - 4] - 0.0962 * x[t - 6]) * adj
+
+        for bar, t in enumerate(range(HT_KEPT, HT_KEPT + len(prices)), self.seen):
+            if bar >= 3:
+                smooth[t] = (4 * p[t] + 3 * p[t - 1] + 2 * p[t - 2] + p[t - 3]) / 10
+            if bar < 6:
+                continue
+            adj = 0.075 * period[t - 1] + 0.54
+            detrender[t] = hilbert(smooth, t, adj)
+            q1[t] = hilbert(detrender, t, adj)
+            i1[t] = detrender[t - 3]
+            ji = hilbert(i1, t, adj)
+            jq = hilbert(q1, t, adj)
+            i2[t] = 0.2 * (i1[t] - jq) + 0.8 * i2[t - 1]
+            q2[t] = 0.2 * (q1[t] + ji) + 0.8 * q2[t - 1]
+            re[t] = 0.2 * (i2[t] * i2[t - 1] + q2[t] * q2[t - 1]) + 0.8 * re[t - 1]
+            im[t] = 0.2 * (i2[t] * q2[t - 1] - q2[t] * i2[t - 1]) + 0.8 * im[t - 1]
+            prev = per = period[t - 1]
+            if im[t] != 0 and re[t] != 0:
+                per = 360.0 / np.degrees(np.arctan(im[t] / re[t]))
+            if prev > 0:
+                per = min(max(per, 0.67 * prev), 1.5 * prev)
+            per = min(max(per, 6.0), 50.0)
+            period[t] = 0.2 * per + 0.8 * prev
+            smooth_period[t] = 0.33 * period[t] + 0.67 * smooth_period[t - 1]
+            cycle = max(1, min(int(smooth_period[t] + 0.5), bar + 1))
+            itrend[t] = float(np.mean(p[t - cycle + 1: t + 1]))
+            if bar >= HT_LOOKBACK:
+                out[t - HT_KEPT] = (4 * itrend[t] + 3 * itrend[t - 1] + 2 * itrend[t - 2] + itrend[t - 3]) / 10
+        self.seen += len(prices)
+        self.kept = state[:, -HT_KEPT:].copy()
         return out
-    smooth = np.zeros(size)
-    detrender = np.zeros(size)
-    i1 = np.zeros(size)
-    q1 = np.zeros(size)
-    i2 = np.zeros(size)
-    q2 = np.zeros(size)
-    re = np.zeros(size)
-    im = np.zeros(size)
-    period = np.zeros(size)
-    smooth_period = np.zeros(size)
-    itrend = np.zeros(size)
-
-    def hilbert(x, t, adj):
-        return (0.0962 * x[t] + 0.5769 * x[t - 2] - 0.5769 * x[t - 4] - 0.0962 * x[t - 6]) * adj
-
-    for t in range(size):
-        if t >= 3:
-            smooth[t] = (4 * p[t] + 3 * p[t - 1] + 2 * p[t - 2] + p[t - 3]) / 10
-        if t < 6:
-            continue
-        adj = 0.075 * period[t - 1] + 0.54
-        detrender[t] = hilbert(smooth, t, adj)
-        q1[t] = hilbert(detrender, t, adj)
-        i1[t] = detrender[t - 3]
-        ji = hilbert(i1, t, adj)
-        jq = hilbert(q1, t, adj)
-        i2[t] = 0.2 * (i1[t] - jq) + 0.8 * i2[t - 1]
-        q2[t] = 0.2 * (q1[t] + ji) + 0.8 * q2[t - 1]
-        re[t] = 0.2 * (i2[t] * i2[t - 1] + q2[t] * q2[t - 1]) + 0.8 * re[t - 1]
-        im[t] = 0.2 * (i2[t] * q2[t - 1] - q2[t] * i2[t - 1]) + 0.8 * im[t - 1]
-        per = period[t - 1]
-        if im[t] != 0 and re[t] != 0:
-            per = 360.0 / np.degrees(np.arctan(im[t] / re[t]))
-        prev = period[t - 1]
-        if prev > 0:
-            per = min(max(per, 0.67 * prev), 1.5 * prev)
-        per = min(max(per, 6.0), 50.0)
-        period[t] = 0.2 * per + 0.8 * period[t - 1]
-        smooth_period[t] = 0.33 * period[t] + 0.67 * smooth_period[t - 1]
-        dc = int(smooth_period[t] + 0.5)
-        dc = max(1, min(dc, t + 1))
-        itrend[t] = float(np.mean(p[t - dc + 1: t + 1]))
-        if t >= HT_LOOKBACK:
-            out[t] = (4 * itrend[t] + 3 * itrend[t - 1] + 2 * itrend[t - 2] + itrend[t - 3]) / 10
-    return out
+
+
+def ht_trendline_series(p: np.ndarray) -> np.ndarray:
+    """The Hilbert trendline of a whole series."""
+    return HilbertTrendline().extend(p)
+
+
+def ht_trendline(df: DataFrame, price: str = "close", keys: Sequence[str] = ("instrument_id",), time: str = "date",
+                 out: str = "HT_TRENDLINE") -> DataFrame:
+    """``keys``, ``time`` and the Hilbert trendline of ``price``, for series of any length.
+
+    Spark sorts each series, spilling to disk where needed, and passes it
+    through a task in pieces; the task holds one piece and the filter's state.
+    Times must be unique within a series and prices present.
+    """
+    schema = StructType([*[df.schema[k] for k in [*keys, time]], StructField(out, DoubleType())])
+
+    def run(pieces: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, line = None, HilbertTrendline()
+        for piece in pieces:
+            for series, rows in piece.groupby("_series", sort=False):
+                if series != current:
+                    current, line = series, HilbertTrendline()
+                values = line.extend(rows["_price"].to_numpy("float64"))
+                yield rows[[*keys, time]].assign(**{out: values})
+
+    ordered = (df.select(*keys, time, F.col(price).alias("_price"), F.to_json(F.struct(*keys)).alias("_series"))
+               .repartition("_series").sortWithinPartitions("_series", time))
+    return ordered.mapInPandas(run, schema).withColumn(out, F.nanvl(F.col(out), F.lit(None).cast("double")))
 
 
 RECURSIVE_OUTPUTS = {

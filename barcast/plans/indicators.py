@@ -160,7 +160,7 @@ def directional_index(spark: SparkSession, root: str, chunked: bool = False) ->
 
 def hilbert_trendline(spark: SparkSession, root: str) -> DataFrame:
     """HT_TRENDLINE: close averaged over its dominant cycle, per instrument."""
-    return ind.recursive_indicators(priced_bars(spark, root), ["ht"]).select(*KEYS, "HT_TRENDLINE")
+    return ind.ht_trendline(priced_bars(spark, root))
 
 
 def indicator_frame(spark: SparkSession, root: str) -> DataFrame:

@@ -73,6 +73,31 @@ def hourly_bars(spark: SparkSession, root: str) -> DataFrame:
 HOURLY_BARS_SQL = _ohlcv_sql(3600)
 
 
+def equal_volume_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Bars that close after equal traded volume, so busy hours give more rows than quiet ones."""
+    path = run_dir(spark, "volume_bars")
+    read_trades(spark, root, BAR_INPUTS).write.parquet(path)
+    return tr.volume_bars(spark.read.parquet(path))
+
+
+EQUAL_VOLUME_BARS_SQL = (
+    "WITH " + CURRENT_TRADES_CTE + """,
+targets AS (
+  SELECT instrument_id, greatest(1, (sum(size) + n - 1) // n) AS target
+  FROM (SELECT *, (SELECT count(DISTINCT epoch_us(x.ts) // 300000000) FROM trades x WHERE x.instrument_id = t.instrument_id) AS n FROM trades t)
+  GROUP BY instrument_id, n
+),
+placed AS (
+  SELECT t.*, (coalesce(sum(size) OVER w, 0) // target)::BIGINT AS bar_no
+  FROM trades t JOIN targets USING (instrument_id)
+  WINDOW w AS (PARTITION BY instrument_id ORDER BY ts, trade_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+)
+SELECT instrument_id, bar_no, min(ts) AS start_ts, max(ts) AS end_ts, arg_min(price, (ts, trade_id)) AS open, max(price) AS high,
+       min(price) AS low, arg_max(price, (ts, trade_id)) AS close, sum(size)::BIGINT AS volume, count(*)::BIGINT AS trades
+FROM placed GROUP BY instrument_id, bar_no"""
+)
+
+
 def feed_lateness(spark: SparkSession, root: str) -> DataFrame:
     """Per instrument and UTC day: messages, late ones, corrections, worst delay.
 

@@ -186,3 +186,21 @@ def test_chunked_jobs_equal_default(spark, sf001, job):
     for k in a:
         for x, y in zip(a[k], b[k]):
             assert (x is None and y is None) or y == pytest.approx(x, rel=1e-9, abs=1e-9)
+
+
+def test_hilbert_trendline_in_pieces_equals_the_whole_series(spark):
+    """Series that reach a task in pieces of 37 rows give the values of one pass."""
+    rnd = np.random.default_rng(8)
+    series = {k: 50 + np.cumsum(rnd.normal(size=n)) for k, n in ((1, 400), (2, 63), (3, 64), (None, 90))}
+    rows = [(k, t, float(x), "x") for k, values in series.items() for t, x in enumerate(values)]
+    df = spark.createDataFrame(rows, "instrument_id long, date long, close double, _key string").repartition(5)
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
+    try:
+        got = {(r[0], r[1]): r[2] for r in ind.ht_trendline(df).collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert len(got) == len(rows)
+    for k, values in series.items():
+        whole = ind.ht_trendline_series(values)
+        assert np.array_equal(whole, [np.nan if got[k, t] is None else got[k, t] for t in range(len(values))], equal_nan=True)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from barcast.plans import trades as jobs
 from tests.oracle import assert_matches_sql, duck, rows_of_spark
@@ -11,6 +12,7 @@ SQL_CASES = [
     (jobs.clean_trades, jobs.CLEAN_TRADES_SQL),
     (jobs.five_minute_bars, jobs.FIVE_MINUTE_BARS_SQL),
     (jobs.hourly_bars, jobs.HOURLY_BARS_SQL),
+    (jobs.equal_volume_bars, jobs.EQUAL_VOLUME_BARS_SQL),
     (jobs.feed_lateness, jobs.FEED_LATENESS_SQL),
 ]
 
@@ -77,3 +79,14 @@ def test_venue_codes_lose_all_surrounding_white_space(spark):
 
     df = spark.createDataFrame([("\t exa \r\n",), ("a b",), (None,)], "venue string")
     assert [r[0] for r in df.select(normalised_venue()).collect()] == ["EXA", "A B", None]
+
+
+def test_volume_bars_keep_trades_whole(spark):
+    from barcast.operators.trades import volume_bars
+
+    rows = [(1, t, f"2024-01-0{d} 10:0{m}:00", 5.0 + t, size) for t, (d, m, size) in enumerate([(1, 0, 1), (1, 0, 2), (1, 6, 90), (2, 0, 3), (2, 6, 4)])]
+    trades = spark.createDataFrame(rows, "instrument_id long, trade_id long, ts string, price double, size long").withColumn("ts", F.to_timestamp("ts"))
+    # 100 shares in 4 time bars: a bar closes after 25; the large trade jumps over bars 1 and 2.
+    got = volume_bars(trades).orderBy("bar_no").select("bar_no", "open", "close", "volume", "trades").collect()
+    assert [tuple(r) for r in got] == [(0, 5.0, 7.0, 93, 3), (3, 8.0, 9.0, 7, 2)]
+    assert volume_bars(trades.limit(0)).collect() == []
