@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from barcast.llm import setjoin
-from barcast.llm.storage import discard, stored
+from barcast.llm.storage import TEXT_ROWS, discard, stored
 from barcast.llm.words import buffers, hash_shingles, hash_words, slices
 from barcast.sources.tables import read_table
 
@@ -77,7 +77,7 @@ def repeated_lines(docs: DataFrame, width: int = 5, percent: int = 80,
                 yield table.filter(pa.array(sizes > 0))
 
     lines = stored(texts.mapInArrow(
-        describe, f"doc {id_type}, line int, n int, h1 long, h2 long, heads array<long>"), "line-sets")
+        describe, f"doc {id_type}, line int, n int, h1 long, h2 long, heads array<long>"), "line-sets", TEXT_ROWS)
     sets = stored(lines.groupBy("n", "h1", "h2").agg(F.min(F.struct("doc", "line")).alias("id"), F.first("heads").alias("heads")),
                   "line-classes")
     shared = setjoin.shared_tokens(sets.where("size(heads) > 0"), "line-tokens")
@@ -105,7 +105,7 @@ def repeated_lines(docs: DataFrame, width: int = 5, percent: int = 80,
 
         full = texts.withColumn("bit", F.pmod(F.xxhash64("id"), F.lit(setjoin.MARKS))).mapInArrow(
             full_sets, f"doc {id_type}, line int, tokens array<long>")
-        full = stored(full.select(F.struct("doc", "line").alias("id"), "tokens"), "line-full")
+        full = stored(full.select(F.struct("doc", "line").alias("id"), "tokens"), "line-full", TEXT_ROWS)
         matches = stored(setjoin.verified(pairs, full, percent).select(F.col("b").alias("id")).distinct(), "line-matches")
         discard(full)
         discard(pairs)

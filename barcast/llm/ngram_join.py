@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.llm import setjoin
-from barcast.llm.storage import stored
+from barcast.llm.storage import TEXT_ROWS, stored
 from barcast.llm.words import buffers, hash_shingles, hash_words, mix, slices
 from barcast.sources.tables import read_table
 
@@ -59,7 +59,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80,
 
     id_type = texts.schema["id"].dataType.simpleString()
     more = ", ".join(f"order{k} array<int>" for k in range(ORDERS))
-    sets = stored(texts.mapInArrow(describe, f"id {id_type}, n long, h1 long, h2 long, heads array<long>, {more}"), "ngram-sets")
+    sets = stored(texts.mapInArrow(describe, f"id {id_type}, n long, h1 long, h2 long, heads array<long>, {more}"), "ngram-sets", TEXT_ROWS)
     classes = stored(sets.where("n > 0 AND id IS NOT NULL").groupBy("n", "h1", "h2").agg(F.min("id").alias("first")), "ngram-classes")
     firsts = sets.join(classes.select(F.col("first").alias("id")), "id", "left_semi")
     shared = setjoin.shared_tokens(firsts.where("size(heads) > 0"), "ngram-tokens")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barcast.llm.components import connected_components
-from barcast.llm.storage import discard, stored
+from barcast.llm.storage import BATCH_ROWS, TEXT_ROWS, discard, setting, stored
 from barcast.llm.words import mix, slices
 
 BUCKETS = 1 << 16
@@ -48,7 +48,8 @@ def count_buckets(texts: DataFrame, tokens: Tokens, slice_bytes: int = SLICE_BYT
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(total[used])], ["bucket", "n"])
 
-    sums = texts.mapInArrow(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
+    with setting(texts.sparkSession, BATCH_ROWS, str(TEXT_ROWS)):
+        sums = texts.mapInArrow(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
     counts = np.zeros(BUCKETS, np.int64)
     counts[sums["bucket"].to_numpy()] = sums["n"].to_numpy()
     return counts
@@ -201,7 +202,7 @@ def compared_in_full(pairs: DataFrame, texts: DataFrame, tokens: Tokens, percent
                     [batch.column("id").slice(start, stop - start), lists(found.view(np.int64), bounds)], ["id", "tokens"])
 
     id_type = texts.schema["id"].dataType.simpleString()
-    full = stored(texts.withColumn("bit", bit).mapInArrow(full_sets, f"id {id_type}, tokens array<long>"), f"{job}-full")
+    full = stored(texts.withColumn("bit", bit).mapInArrow(full_sets, f"id {id_type}, tokens array<long>"), f"{job}-full", TEXT_ROWS)
     links = stored(verified(pairs, full, percent), f"{job}-links")
     discard(full)
     return links

@@ -8,26 +8,45 @@ them at the end of the write instead of at some later garbage collection.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from barcast.sources.storage import run_dir
 
 FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+#: Whole texts sent to Python at a time; both sides hold several copies of a batch.
+TEXT_ROWS = 1000
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
-    """Write ``df`` to a new shared folder and return it as read from there."""
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Run a block with a session setting, then restore what was set before."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
+def stored(df: DataFrame, job: str, batch_rows: int | None = None) -> DataFrame:
+    """Write ``df`` to a new shared folder and return it as read from there.
+
+    ``batch_rows`` bounds the rows that Python functions in ``df`` get at a time.
+    """
     spark = df.sparkSession
     path = run_dir(spark, job)
-    before = spark.conf.get(CLEAN_UP, "false")
-    spark.conf.set(CLEAN_UP, "true")
-    try:
+    rows = str(batch_rows or spark.conf.get(BATCH_ROWS))
+    with setting(spark, CLEAN_UP, "true"), setting(spark, BATCH_ROWS, rows):
         df.write.parquet(path)
-    finally:
-        spark.conf.set(CLEAN_UP, before)
     table = spark.read.schema(df.schema).parquet(path)
     FOLDERS[table] = path
     return table
