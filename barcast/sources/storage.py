@@ -37,6 +37,19 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(base, "barcast", job, uuid.uuid4().hex)
 
 
+def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching ``pattern`` whose table was written to its end."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(status.getPath().getParent().toString() for status in found or [])
+
+
+def delete_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the calling job wrote itself."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def local_path(path: str) -> str | None:
     """The file-system path of a ``file:`` or plain path, or None for remote stores."""
     if path.startswith("file:"):
