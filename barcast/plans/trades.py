@@ -141,22 +141,25 @@ FROM m GROUP BY instrument_id, CAST(make_timestamp(epoch_us(ts)) AS DATE)
 def distinct_counts(spark: SparkSession, root: str, relative_error: float | None = None) -> DataFrame:
     """Per instrument and UTC day: rows, distinct trades and distinct messages.
 
-    By default the distinct counts are exact: Spark plans them as a
-    two-level aggregation that drops repeated keys map-side and shuffles
-    only distinct (group, key) pairs. Spark's HyperLogLog keeps a dense
-    register array per group, which for many small instrument-days costs
-    more memory than the exact plan and misses by a few values on small
-    groups; pass ``relative_error`` to use it anyway for very large groups.
+    By default the distinct counts are exact. The feed is clustered by trade
+    once, into more partitions the larger it is, and each partition reduces its
+    trades and their messages to counts, so a task's memory does not grow with
+    the feed. Repeats of a message are copies, so they meet in one partition.
+    Spark's HyperLogLog keeps a dense register array per group, which misses by
+    a few values on small groups; pass ``relative_error`` to use it anyway.
     """
     ticks = read_table(spark, root, "ticks")
-    if relative_error is None:
-        trades, messages = F.count_distinct("trade_id"), F.count_distinct("msg_seq")
-    else:
-        trades = F.approx_count_distinct("trade_id", relative_error)
-        messages = F.approx_count_distinct("msg_seq", relative_error)
-    return ticks.groupBy("instrument_id", tr.utc_day("ts").alias("day")).agg(
-        F.count(F.lit(1)).alias("rows"), trades.alias("trades"), messages.alias("messages")
-    )
+    keys = ["instrument_id", "day"]
+    ticks = ticks.select("instrument_id", tr.utc_day("ts").alias("day"), "trade_id", "msg_seq")
+    if relative_error is not None:
+        return ticks.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("trade_id", relative_error).alias("trades"),
+            F.approx_count_distinct("msg_seq", relative_error).alias("messages"))
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * ticks.rdd.getNumPartitions())
+    messages = ticks.repartition(tasks, "trade_id").groupBy(*keys, "trade_id", "msg_seq").agg(F.count(F.lit(1)).alias("rows"))
+    trades = messages.groupBy(*keys, "trade_id").agg(F.sum("rows").alias("rows"), F.count("msg_seq").alias("messages"))
+    return trades.groupBy(*keys).agg(
+        F.sum("rows").alias("rows"), F.count("trade_id").alias("trades"), F.sum("messages").alias("messages"))
 
 
 DISTINCT_COUNTS_SQL = """

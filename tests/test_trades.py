@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -90,3 +92,9 @@ def test_volume_bars_keep_trades_whole(spark):
     got = volume_bars(trades).orderBy("bar_no").select("bar_no", "open", "close", "volume", "trades").collect()
     assert [tuple(r) for r in got] == [(0, 5.0, 7.0, 93, 3), (3, 8.0, 9.0, 7, 2)]
     assert volume_bars(trades.limit(0)).collect() == []
+
+
+def test_distinct_counts_use_more_tasks_for_larger_feeds(spark, sf0001):
+    plan = jobs.distinct_counts(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.read.parquet(f"{sf0001}/ticks.parquet").rdd.getNumPartitions())
+    assert re.search(rf"hashpartitioning\(trade_id#\d+L, {tasks}\)", plan) and "Expand" not in plan
