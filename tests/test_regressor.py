@@ -7,6 +7,7 @@ import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import MinMaxScaler, VectorAssembler
 
+from barcast.operators.parallel_training import data_parallel_fit
 from barcast.operators.regressor import DenseRegressor
 
 
@@ -47,3 +48,11 @@ def test_missing_values(spark):
     assert [missing for _, missing in got] == [False, True, True, True, False, False]
     with pytest.raises(ValueError):
         DenseRegressor().fit(df.limit(0))
+
+
+def test_the_driver_receives_one_set_of_parameters_per_epoch(spark, monkeypatch):
+    rows = spark.range(200).selectExpr("id", "array(id / 200D) AS x", "id / 400D AS y", "if(id % 5 = 0, 'val', 'train') AS split")
+    received, collect = [], type(rows).collect
+    monkeypatch.setattr(type(rows), "collect", lambda df: received.append(collect(df)) or received[-1])
+    data_parallel_fit(spark, rows, 1, (4,), epochs=2, shards=6, seed=1, id_cols=["id"])
+    assert [len(r) for r in received] == [1, 1, 1]
