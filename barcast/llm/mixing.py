@@ -26,7 +26,7 @@ def count_words(text: Column) -> Column:
 
 
 def source_targets(sources: DataFrame, weights: tuple[float, ...], share: float, most: int) -> DataFrame:
-    """Add each source's ``target`` to a table of ``source`` and ``source_size``.
+    """Add each source's ``target`` to a table of ``pool``, ``source`` and ``source_size``; pools are apart.
 
     Sources in code-point order, null last, take the weights in turn. They
     share ``share`` of all words by weight; none gets more than ``most`` times
@@ -35,10 +35,10 @@ def source_targets(sources: DataFrame, weights: tuple[float, ...], share: float,
     Sources are capped in order of how soon they fill up, so one running sum
     finds the level at which the rest share what remains.
     """
-    turn = (F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1) % len(weights)
-    filling = Window.orderBy("fills_at", F.col("source").asc_nulls_last())
+    turn = (F.row_number().over(Window.partitionBy("pool").orderBy(F.col("source").asc_nulls_last())) - 1) % len(weights)
+    filling = Window.partitionBy("pool").orderBy("fills_at", F.col("source").asc_nulls_last())
     before = filling.rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.partitionBy()
+    everything = Window.partitionBy("pool")
     return (
         sources.withColumn("weight", F.element_at(F.array(*map(F.lit, map(float, weights))), (turn + 1).cast("int")))
         .withColumn("limit", most * F.col("source_size").cast("double"))
@@ -49,10 +49,12 @@ def source_targets(sources: DataFrame, weights: tuple[float, ...], share: float,
         .withColumn("full", F.col("level") >= F.col("fills_at"))
         .withColumn("level", F.max(F.when(~F.col("full"), F.col("level"))).over(everything))
         .withColumn("target", F.when(F.col("full"), F.col("limit")).otherwise(F.col("weight") * F.col("level")))
-        .select("source", "source_size", "target"))
+        .select("pool", "source", "source_size", "target"))
 
 
-def mix_plan(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.0, most: int = 3) -> DataFrame:
+def mix_plan(
+    docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.0, most: int = 3, within: str | None = None,
+) -> DataFrame:
     """How much of each document the mix takes.
 
     Returns ``doc_id, source, size, source_size, target, taken``: words in the
@@ -62,34 +64,40 @@ def mix_plan(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: flo
     size 0 and is never taken; null sources form a source of their own. Rows
     with equal ids are ordered by size. The plan depends only on the rows, so
     reruns agree. An empty table gives an empty plan.
+
+    ``within`` names a column, such as the language, whose values each get a
+    mix of their own and so keep their share of all words.
     """
-    sizes = stored(docs.select("doc_id", "source", count_words(F.col("text")).alias("size"),
+    pool = F.col(within).cast("string") if within else F.lit(None).cast("string")
+    sizes = stored(docs.select("doc_id", pool.alias("pool"), "source", count_words(F.col("text")).alias("size"),
                                F.xxhash64("doc_id").alias("draw")), "mix-sizes")
     sizes = sizes.withColumn("stretch", F.pmod(F.shiftrightunsigned("draw", 20), F.lit(RANGES)))
-    stretches = sizes.groupBy("source", "stretch").agg(F.sum("size").alias("words"))
-    totals = stretches.groupBy("source").agg(F.sum("words").alias("source_size"))
-    targets = source_targets(totals, weights, share, most).withColumnRenamed("source", "of")
-    earlier = Window.partitionBy("source").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    stretches = sizes.groupBy("pool", "source", "stretch").agg(F.sum("size").alias("words"))
+    totals = stretches.groupBy("pool", "source").agg(F.sum("words").alias("source_size"))
+    targets = source_targets(totals, weights, share, most).withColumnsRenamed({"source": "of", "pool": "in"})
+    earlier = Window.partitionBy("pool", "source").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
     stretches = stretches.withColumn("ahead", F.coalesce(F.sum("words").over(earlier), F.lit(0))).join(
-        targets, F.col("source").eqNullSafe(F.col("of"))).select(
-        "of", F.col("stretch").alias("part"), "ahead", "source_size", "target")
-    inside = Window.partitionBy("source", "stretch").orderBy("draw", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+        targets, F.col("source").eqNullSafe(F.col("of")) & F.col("pool").eqNullSafe(F.col("in"))).select(
+        "in", "of", F.col("stretch").alias("part"), "ahead", "source_size", "target")
+    inside = Window.partitionBy("pool", "source", "stretch").orderBy("draw", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
     budget, size = F.round("target").cast("long"), F.col("size")
     rest = budget % F.greatest("source_size", F.lit(1))
     epochs = F.floor(budget / F.greatest("source_size", F.lit(1)))
     return (
         sizes.withColumn("within", F.coalesce(F.sum("size").over(inside), F.lit(0)))
-        .join(stretches, F.col("source").eqNullSafe(F.col("of")) & (F.col("stretch") == F.col("part")))
+        .join(stretches, F.col("pool").eqNullSafe(F.col("in")) & F.col("source").eqNullSafe(F.col("of")) & (F.col("stretch") == F.col("part")))
         .withColumn("taken", epochs * size + F.least(size, F.greatest(F.lit(0), rest - F.col("ahead") - F.col("within"))))
         .select("doc_id", "source", "size", "source_size", "target", F.col("taken").cast("long").alias("taken")))
 
 
-def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.0, most: int = 3) -> DataFrame:
+def mixed_documents(
+    docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.0, most: int = 3, within: str | None = None,
+) -> DataFrame:
     """The mix itself: documents repeated as often as the plan takes them, columns unchanged.
 
     The copy that meets a source's budget keeps only the words within it.
     """
-    plan = mix_plan(docs, weights, share, most).where("taken > 0").select(
+    plan = mix_plan(docs, weights, share, most, within).where("taken > 0").select(
         F.col("doc_id").alias("__id"), F.col("size").alias("__size"), F.col("taken").alias("__taken"))
     whole = F.floor(F.col("__taken") / F.col("__size")).cast("int")
     part = F.col("__taken") % F.col("__size")

@@ -21,9 +21,12 @@ from barcast.sources.tables import read_table
 
 
 def readable(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Fill in missing languages by the documents that have one; documents without any letter go."""
+    """Set each document's language to the one its text is in, learned from all labels; documents without any letter go.
+
+    Labels can be missing or wrong. They stay only where nothing was learned. The mix depends on the language.
+    """
     found = F.nullif(predict_language(F.col("text"), language_samples(docs))["lang"], F.lit(UNKNOWN))
-    return docs.where(F.col("text").rlike(r"\p{L}")).withColumn("lang", F.coalesce("lang", found))
+    return docs.where(F.col("text").rlike(r"\p{L}")).withColumn("lang", F.coalesce(found, "lang"))
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -37,8 +40,8 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) ->
 
 
 def mixed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Weigh sources; documents repeat as often as the mix takes them."""
-    return measured(mixed_documents(docs))
+    """Weigh sources within each language; documents repeat as often as the mix takes them."""
+    return measured(mixed_documents(docs, within="lang"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -33,6 +33,14 @@ def test_missing_languages(spark):
     assert kept == dict.fromkeys([1, 2, 3, 4])
 
 
+def test_language_comes_from_the_text(spark):
+    """Made-up texts, one of them with a wrong label."""
+    english, french = "the cat and the dog with the bird ", "le chat et le chien avec des oiseaux "
+    rows = [(i, english * 5, "en") for i in range(400)] + [(400 + i, french * 5, "fr") for i in range(400)] + [(800, french, "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert corpus_pipeline.readable(spark, docs, "").where("doc_id = 800").first().lang == "fr"
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
     for _, stage in corpus_pipeline.STAGES:

@@ -5,6 +5,7 @@ import re
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from barcast.llm.mixing import mix_plan, mixed_documents
 
@@ -67,3 +68,10 @@ def test_budgets(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert mix_plan(docs).collect() == [] and mixed_documents(docs).collect() == []
+
+
+def test_each_language_keeps_its_share(spark):
+    rows = [(i, "some words here now", ("en", "fr")[i % 4 == 0], "ab"[i % 3 == 0]) for i in range(240)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    mixed = mixed_documents(docs, within="lang")
+    assert {r.lang: r.n for r in mixed.groupBy("lang").agg(F.sum(F.size(F.split("text", " "))).alias("n")).collect()} == {"en": 720, "fr": 240}
