@@ -74,4 +74,4 @@ def test_each_language_keeps_its_share(spark):
     rows = [(i, "some words here now", ("en", "fr")[i % 4 == 0], "ab"[i % 3 == 0]) for i in range(240)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
     mixed = mixed_documents(docs, within="lang")
-    assert {r.lang: r.n for r in mixed.groupBy("lang").agg(F.sum(F.size(F.split("text", " "))).alias("n")).collect()} == {"en": 720, "fr": 240}
+    assert {r.lang: r.n for r in mixed.groupBy("lang").agg(F.sum(F.regexp_count("text", F.lit(r"\S+"))).alias("n")).collect()} == {"en": 720, "fr": 240}
