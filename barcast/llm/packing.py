@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barcast.llm.storage import stored
+from barcast.llm.storage import TEXT_ROWS, stored
 from barcast.llm.words import buffers, hash_words, slices, word_starts
 from barcast.sources.tables import read_table
 
@@ -191,7 +191,7 @@ def pack_documents(docs: DataFrame, capacity: int = CAPACITY, tokenizer: str | N
     other columns are ignored, and an empty table gives an empty result.
     ``tokenizer`` is the vocabulary file on the executors.
     """
-    pieces = stored(cut_pieces(docs, capacity, tokenizer), "pack-pieces").withColumn(
+    pieces = stored(cut_pieces(docs, capacity, tokenizer), "pack-pieces", TEXT_ROWS).withColumn(
         "part", F.pmod(F.xxhash64("doc_id", "start"), F.lit(RANGES)))
     parts = pieces.groupBy("length", "part").agg(F.count("*").alias("n"))
     histogram = {r["length"]: r["n"] for r in parts.groupBy("length").agg(F.sum("n").alias("n")).collect()}

@@ -16,7 +16,7 @@ from barcast.llm.line_dedup import remove_repeated_lines
 from barcast.llm.mixing import mixed_documents
 from barcast.llm.ngram_join import one_per_group
 from barcast.llm.packing import pack_documents
-from barcast.llm.storage import stored
+from barcast.llm.storage import BATCH_ROWS, limit_text_batches, setting, stored
 from barcast.sources.tables import read_table
 
 
@@ -25,12 +25,14 @@ def readable(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
     Labels can be missing or wrong. They stay only where nothing was learned. The mix depends on the language.
     """
+    limit_text_batches(spark)
     found = F.nullif(predict_language(F.col("text"), language_samples(docs))["lang"], F.lit(UNKNOWN))
     return docs.where(F.col("text").rlike(r"\p{L}")).withColumn("lang", F.coalesce(found, "lang"))
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Take out lines that an earlier document or line already has; documents that have nothing left go."""
+    limit_text_batches(spark)
     return measured(remove_repeated_lines(docs)).where(F.col("text").rlike(r"\S"))
 
 
@@ -67,6 +69,7 @@ STAGES = [
 def run(spark: SparkSession, root: str) -> DataFrame:
     """Apply all stages to the ``documents`` table under ``root``."""
     docs = read_table(spark, root, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, root), f"corpus-{name}")
+    with setting(spark, BATCH_ROWS, spark.conf.get(BATCH_ROWS)):
+        for name, stage in STAGES:
+            docs = stored(stage(spark, docs, root), f"corpus-{name}")
     return docs

@@ -1,8 +1,10 @@
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from barcast.llm.storage import BATCH_ROWS, TEXT_ROWS, setting
 
 
 def test_stages(spark, sf0001):
@@ -46,3 +48,18 @@ def test_empty_table(spark):
     for _, stage in corpus_pipeline.STAGES:
         docs = corpus_pipeline.stored(stage(spark, docs, ""), "none")
     assert docs.count() == 0
+
+
+def test_texts_reach_python_in_small_batches(spark):
+    """Made-up texts in one partition, larger than a batch may be."""
+    docs = spark.range(2 * TEXT_ROWS + 1).repartition(1).select(
+        F.col("id").alias("doc_id"), F.concat(F.lit("the cat and the dog "), "id").alias("text"), F.lit("en").alias("lang"),
+        F.lit(1).alias("n_chars"))
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows])], ["n"])
+
+    for stage in (corpus_pipeline.readable, corpus_pipeline.without_repeated_lines):
+        with setting(spark, BATCH_ROWS, "10000"):
+            assert stage(spark, docs, "").mapInArrow(sizes, "n long").agg(F.max("n")).first()[0] <= TEXT_ROWS
