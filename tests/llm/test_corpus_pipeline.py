@@ -63,3 +63,12 @@ def test_texts_reach_python_in_small_batches(spark):
     for stage in (corpus_pipeline.readable, corpus_pipeline.without_repeated_lines):
         with setting(spark, BATCH_ROWS, "10000"):
             assert stage(spark, docs, "").mapInArrow(sizes, "n long").agg(F.max("n")).first()[0] <= TEXT_ROWS
+
+
+def test_lines_are_taken_out_once(spark, capsys):
+    """Made-up texts. Dropping empty documents must not run the Python function on every text a second time."""
+    docs = spark.createDataFrame([(1, "a b\nc d", 7), (2, "a b", 3), (3, "a b\ne f", 7)], "doc_id long, text string, n_chars long")
+    kept = corpus_pipeline.without_repeated_lines(spark, docs, "")
+    kept.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython [without_lines") == 1
+    assert {tuple(r) for r in kept.collect()} == {(1, "a b\nc d", 7), (3, "e f", 3)}
